@@ -27,8 +27,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if lookup_rows is None:
         lookup_rows = lookup.count()
+    cols = rows.columns + [c for c in lookup.columns if c not in rows.columns]
     if lookup_rows <= max_broadcast_keys:
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), key, how).select(*cols)
     if n_rows is None:
         n_rows = rows.count()
     threshold = max(1, math.ceil(n_rows / max_broadcast_keys))
@@ -38,4 +39,4 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     hot_lookup = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
     hot_part = rows.join(hot_keys, key, "left_semi").join(hot_lookup, key, how)
     cold_part = rows.join(hot_keys, key, "left_anti").join(lookup, key, how)
-    return hot_part.unionByName(cold_part)
+    return hot_part.unionByName(cold_part).select(*cols)

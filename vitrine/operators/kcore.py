@@ -49,13 +49,13 @@ def keep_frequent(df: DataFrame, key: str, k: int, n: int | None = None,
     if hot_threshold == k:
         # At most n / k <= max_broadcast_keys keys qualify.
         keep = F.broadcast(degrees.where(F.col("_deg") >= k).select(key))
-        return present.join(keep, key, "left_semi")
+        return present.join(keep, key, "left_semi").select(*df.columns)
     # Hot keys number at most n / hot_threshold <= max_broadcast_keys.
     hot = F.broadcast(degrees.where(F.col("_deg") >= hot_threshold).select(key))
     warm = degrees.where((F.col("_deg") >= k) & (F.col("_deg") < hot_threshold)).select(key)
     hot_rows = present.join(hot, key, "left_semi")
     warm_rows = present.join(hot, key, "left_anti").join(warm, key, "left_semi")
-    return hot_rows.unionByName(warm_rows)
+    return hot_rows.unionByName(warm_rows).select(*df.columns)
 
 
 def min_degree_filter(df: DataFrame, k: int, key: str = "user_id",

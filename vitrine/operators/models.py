@@ -166,7 +166,7 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWe
                         lambda x, s: s * F.greatest(x, F.lit(0.0)))
     total = F.aggregate(hidden, F.lit(0.0), lambda acc, y: acc + y)
     score = F.when(F.col("_pu").isNotNull() & F.col("_pi").isNotNull(), total + F.lit(mlp.b2))
-    return out.withColumn(out_col, score).drop("_pu", "_pi")
+    return out.withColumn(out_col, score).select(*pairs.columns, out_col)
 
 
 def save_model(model: NeuralModel, path: str, user_map: DataFrame | None = None,

@@ -57,7 +57,12 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None,
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
+        # Integral columns are summed exactly (as decimals) so large ids and epoch times keep their mean.
+        exact = (F.col(c).cast("decimal(38,0)") if isinstance(df.schema[c].dataType, T.IntegralType)
+                 else v)
+        mean = F.sum(exact).cast("double") / F.count(v)
+        aggs += [F.count(v).alias(f"n{i}"), mean.alias(f"m{i}"),
+                 F.stddev_samp(v).alias(f"s{i}"),
                  F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
