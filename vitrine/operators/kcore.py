@@ -24,11 +24,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from vitrine.functions.frames import small_frame
 
 DEFAULT_MAX_BROADCAST_KEYS = 500_000
 
@@ -107,7 +107,7 @@ class RoundStore:
         df.write.mode("overwrite").parquet(path)
         back = self.spark.read.parquet(path)
         n = back.count()  # served from Parquet footers
-        self.spark.createDataFrame([(r, n, final)], _PROGRESS_SCHEMA).coalesce(1) \
+        small_frame(self.spark, [(r, n, final)], "round int, rows bigint, final boolean") \
             .write.mode("append").parquet(self.progress_path)
         return back, n
 
@@ -161,14 +161,12 @@ def kcore_filter(df: DataFrame, k: int = 5, store: RoundStore | None = None,
     while prev_n is None or n != prev_n or r == 0:
         if stop_after_rounds is not None and ran >= stop_after_rounds:
             raise StoppedEarly(f"stopped after round {r}")
+        # The user pass keeps at most n rows, so n also bounds the item pass's key counts.
         users_kept = keep_frequent(cur, user_col, k, n, max_broadcast_keys)
-        users_kept = users_kept.persist(StorageLevel.MEMORY_AND_DISK)
-        n_users_kept = users_kept.count()
-        both_kept = keep_frequent(users_kept, item_col, k, n_users_kept, max_broadcast_keys)
+        both_kept = keep_frequent(users_kept, item_col, k, n, max_broadcast_keys)
         r += 1
         prev_n = n
         cur, n = store.save(both_kept, r)
-        users_kept.unpersist()
         ran += 1
     if write_final:
         cur, n = store.save(cur, r, final=True)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.columns import seeded_uniform
+from vitrine.functions.frames import small_frame
 from vitrine.functions.joins import lookup_join
 
 HIDDEN = 64
@@ -92,8 +93,8 @@ class MLPWeights:
                           v[n1 + hidden:n1 + 2 * hidden].copy(), float(v[n1 + 2 * hidden]))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(self.w1.tolist(), self.b1.tolist(), self.w2.tolist(), float(self.b2))],
+        return small_frame(
+            spark, [(self.w1.tolist(), self.b1.tolist(), self.w2.tolist(), float(self.b2))],
             "w1 array<array<double>>, b1 array<double>, w2 array<double>, b2 double")
 
     @staticmethod
@@ -177,8 +178,8 @@ def save_model(model: NeuralModel, path: str, user_map: DataFrame | None = None,
     model.users.select("idx", "vec").write.mode("overwrite").parquet(f"{base}/user_vectors")
     model.items.select("idx", "vec").write.mode("overwrite").parquet(f"{base}/item_vectors")
     model.mlp.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{base}/mlp")
-    meta = spark.createDataFrame([(model.n_users, model.n_items, model.dim, model.best_epoch)],
-                                 "n_users long, n_items long, embedding_dim long, best_epoch long")
+    meta = small_frame(spark, [(model.n_users, model.n_items, model.dim, model.best_epoch)],
+                       "n_users bigint, n_items bigint, embedding_dim bigint, best_epoch bigint")
     meta.coalesce(1).write.mode("overwrite").parquet(f"{base}/meta")
     if user_map is not None:
         user_map.write.mode("overwrite").parquet(f"{base}/user_map")

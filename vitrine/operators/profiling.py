@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.columns import EVENT_WEIGHTS, epoch_ms_to_date, week_start
+from vitrine.functions.frames import small_frame
 from vitrine.functions.quantiles import DEFAULT_SMALL_LIMIT, exact_percentiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -84,8 +85,8 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None,
         std = row[f"s{i}"] if n >= 2 else None
         out.append((c, n, row[f"m{i}"], std, row[f"lo{i}"],
                     *[None if q is None else float(q) for q in quart], row[f"hi{i}"]))
-    schema = T.StructType([T.StructField("column_name", T.StringType()), *STATS_SCHEMA.fields])
-    return spark.createDataFrame(out, schema)
+    return small_frame(spark, out, "column_name string, count bigint, mean double, std double, min double, "
+                                   "q25 double, q50 double, q75 double, max double")
 
 
 def degree_table(df: DataFrame, key: str, out_col: str = "degree") -> DataFrame:
@@ -227,7 +228,7 @@ def size_comparison(before: DataFrame, after: DataFrame, user_col: str = "user_i
         pct = None if b[key] == 0 else 100.0 * (b[key] - a[key]) / b[key]
         rows.append((name, int(b[key]), int(a[key]), pct))
     schema = "measure string, before bigint, after bigint, removed_pct double"
-    return before.sparkSession.createDataFrame(rows, schema)
+    return small_frame(before.sparkSession, rows, schema)
 
 
 def degree_histogram(df: DataFrame, key: str = "user_id", bins: int = 50) -> DataFrame:
@@ -242,7 +243,7 @@ def degree_histogram(df: DataFrame, key: str = "user_id", bins: int = 50) -> Dat
                       F.percentile(F.col("degree").cast("double"), 0.5).alias("med")).first()
     schema = "bin int, lower double, upper double, users bigint, median_degree double"
     if ext["lo"] is None:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
     lo, hi = float(ext["lo"]), float(ext["hi"])
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5

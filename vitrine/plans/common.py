@@ -8,7 +8,7 @@ from vitrine.functions.columns import EVENT_WEIGHTS, known_event
 from vitrine.operators.kcore import KCoreResult, RoundStore, kcore_filter
 from vitrine.operators.weighting import weight_events
 from vitrine.session import work_dir
-from vitrine.sources.raw_log import read_events, read_table
+from vitrine.sources.raw_log import dedupe_events, read_events, read_table
 
 WEIGHT_COLUMNS = ["log_offset", "visitorid", "event", "itemid"]
 
@@ -21,12 +21,13 @@ def distinct_events(spark: SparkSession, tables_dir: str, columns: list[str] | N
 def weighted_events(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Weighted interactions of the distinct known events (NULL ids and repeated pairs kept).
 
-    The known-event filter reaches the Parquet scan and runs before the
-    de-duplicating shuffle.
+    The known-event filter reaches the Parquet scan. Events are weighted
+    before the de-duplicating shuffle (exact, since copies are equal rows), so
+    the shuffle carries only fixed-width columns and runs as a hash
+    aggregation rather than a sort aggregation over strings.
     """
-    cols = WEIGHT_COLUMNS + [c for c in (extra or []) if c not in WEIGHT_COLUMNS]
-    events = read_events(spark, tables_dir, cols, where=known_event("event", EVENT_WEIGHTS))
-    return weight_events(events, extra=extra)
+    raw = read_table(spark, tables_dir, "raw_events").where(known_event("event", EVENT_WEIGHTS))
+    return dedupe_events(weight_events(raw, extra=extra))
 
 
 def weighted_kcore(spark: SparkSession, tables_dir: str, k: int = 5,

@@ -26,6 +26,7 @@ from vitrine.plans.common import distinct_events, tracker_table, weighted_events
 from vitrine.session import work_dir
 from vitrine.sources.raw_log import RAW_COLUMNS, dedupe_events, read_raw_log, validation_reasons
 from vitrine.sources.stage import read_stage, write_json_lines, write_stage
+from vitrine.functions.frames import small_frame
 
 INTERACTION = ["log_offset", "user_id", "item_id", "rating"]
 
@@ -205,7 +206,7 @@ def kcore_size_by_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] =
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(one, ks))
-    return spark.createDataFrame(rows, "k int, interactions bigint, users bigint, items bigint, rounds int")
+    return small_frame(spark, rows, "k int, interactions bigint, users bigint, items bigint, rounds int")
 
 
 def data_card_figures(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -218,7 +219,7 @@ def data_card_figures(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     n = int(wc["n"])
     row = (int(raw), 100.0 * wc["v"] / n if n else None,
            100.0 * (n - core.count) / n if n else None, int(core.count), int(s["u"]), int(s["i"]))
-    return spark.createDataFrame([row], "raw_events bigint, view_share_pct double, removed_pct double, "
+    return small_frame(spark, [row], "raw_events bigint, view_share_pct double, removed_pct double, "
                                         "interactions bigint, users bigint, items bigint")
 
 
