@@ -378,3 +378,37 @@ def promote_best_version(spark: SparkSession, tables_dir: str, out_dir: str | No
     path = f"{_out(spark, out_dir, 'model_aliases')}/model_aliases"
     write_stage(table, path)
     return read_stage(spark, path).select("name", "alias", "version")
+
+
+# ------------------------------------------------------------ streams
+
+def stream_ingest_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the log into an interaction table (copies dropped) and read the table back."""
+    from vitrine.streaming.click_stream import ingest_interactions
+    base = _out(spark, out_dir, "stream_ingest")
+    ingest_interactions(spark, tables_dir, f"{base}/interactions", f"{base}/_checkpoint",
+                        file_glob="raw_events.parquet")
+    return spark.read.parquet(f"{base}/interactions").select(
+        "log_offset", "user_id", "item_id", "rating", "event_ms")
+
+
+def stream_daily_event_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the log into a per-day, per-type count table and read the table back."""
+    from vitrine.streaming.click_stream import daily_event_counts as stream_counts
+    base = _out(spark, out_dir, "stream_daily")
+    stream_counts(spark, tables_dir, f"{base}/daily_counts", f"{base}/_checkpoint",
+                  file_glob="raw_events.parquet")
+    return spark.read.parquet(f"{base}/daily_counts").select("event_date", "event", "events")
+
+
+def stream_visitor_degree_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the log into a per-visitor activity table, merged batch by batch, and read it back."""
+    from vitrine.streaming.click_stream import VersionedTable, visitor_activity_upsert
+    base = _out(spark, out_dir, "stream_visitors")
+    visitor_activity_upsert(spark, tables_dir, f"{base}/activity", f"{base}/_checkpoint",
+                            file_glob="raw_events.parquet")
+    cur = VersionedTable(spark, f"{base}/activity").current()
+    if cur is None:
+        return small_frame(spark, [], "visitorid bigint, interactions bigint, rating_sum double, "
+                                      "last_event_ms bigint")
+    return cur.select("visitorid", F.col("interactions").cast("long"), "rating_sum", "last_event_ms")

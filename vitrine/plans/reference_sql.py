@@ -271,3 +271,17 @@ SELECT 'recsys-neural' AS name,
   coalesce((SELECT max(version) FROM model_versions WHERE name = 'recsys-neural'), 0)
     + row_number() OVER (ORDER BY end_time NULLS LAST, run_id) AS version,
   run_id, 'READY' AS status FROM c"""
+
+STREAM_INGEST_INTERACTIONS_SQL = f"""SELECT log_offset, visitorid AS user_id, itemid AS item_id,
+  CAST(CASE event WHEN 'view' THEN 1.0 WHEN 'addtocart' THEN 2.0 WHEN 'transaction' THEN 3.0 END AS DOUBLE) AS rating,
+  timestamp AS event_ms
+FROM {_DISTINCT} WHERE event IN ('view', 'addtocart', 'transaction')"""
+
+STREAM_DAILY_EVENT_COUNTS_SQL = f"""SELECT CAST(make_timestamp(CAST(timestamp AS BIGINT) * 1000) AS DATE) AS event_date,
+  event, count(*) AS events
+FROM {_DISTINCT} WHERE event IN ('view', 'addtocart', 'transaction') AND timestamp IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_VISITOR_DEGREE_UPSERT_SQL = f"""SELECT visitorid, count(*) AS interactions,
+  sum(CASE event WHEN 'view' THEN 1.0 WHEN 'addtocart' THEN 2.0 ELSE 3.0 END) AS rating_sum,
+  max(timestamp) AS last_event_ms
+FROM {_DISTINCT} WHERE event IN ('view', 'addtocart', 'transaction') AND visitorid IS NOT NULL GROUP BY visitorid"""
