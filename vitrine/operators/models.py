@@ -93,9 +93,9 @@ class MLPWeights:
                           v[n1 + hidden:n1 + 2 * hidden].copy(), float(v[n1 + 2 * hidden]))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return small_frame(
-            spark, [(self.w1.tolist(), self.b1.tolist(), self.w2.tolist(), float(self.b2))],
-            "w1 array<array<double>>, b1 array<double>, w2 array<double>, b2 double")
+        # One row with the weights of a single small network, sent through Arrow.
+        pdf = pd.DataFrame({"w1": [list(self.w1)], "b1": [self.b1], "w2": [self.w2], "b2": [float(self.b2)]})
+        return spark.createDataFrame(pdf, "w1 array<array<double>>, b1 array<double>, w2 array<double>, b2 double")
 
     @staticmethod
     def from_frame(df: DataFrame) -> "MLPWeights":
