@@ -94,7 +94,8 @@ class MLPWeights:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         # One row with the weights of a single small network, sent through Arrow.
-        pdf = pd.DataFrame({"w1": [list(self.w1)], "b1": [self.b1], "w2": [self.w2], "b2": [float(self.b2)]})
+        pdf = pd.DataFrame({"w1": [self.w1.tolist()], "b1": [self.b1.tolist()], "w2": [self.w2.tolist()],
+                            "b2": [float(self.b2)]})
         return spark.createDataFrame(pdf, "w1 array<array<double>>, b1 array<double>, w2 array<double>, b2 double")
 
     @staticmethod
