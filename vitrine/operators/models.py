@@ -155,6 +155,10 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWe
     projections so the pair expression only needs the 64 signs.
     """
     d = mlp.dim
+    # Sizes of the vector tables decide the join strategy; counting them avoids
+    # running the projection once more just to count its output.
+    n_users = users.count() if n_users is None else n_users
+    n_items = items.count() if n_items is None else n_items
     mag = np.abs(mlp.w2)
     sign = np.sign(mlp.w2)
     pu = project_vectors(users, mlp.w1[:, :d], mlp.b1, mag).select(
