@@ -46,6 +46,6 @@ def interactions(spark, rows, with_offset=True):
     return spark.createDataFrame(data, "log_offset long, user_id long, item_id long, rating double")
 
 
-# The ten interactions of the project's own unit tests: users 1-3 rate items
+# Ten interactions: users 1-3 rate items
 # 10, 20, 30 with 1, 2, 3 and user 4 rates item 99 with 1.
 TEN_ROWS = [(u, i, r) for u in (1, 2, 3) for i, r in ((10, 1.0), (20, 2.0), (30, 3.0))] + [(4, 99, 1.0)]

@@ -2,7 +2,7 @@
 
 Each constant computes one job's result from views named after the tables
 (``raw_events``, ``run_metrics`` ...). The test suite runs them in DuckDB and
-compares with the Spark jobs. The k-core is a recursive CTE that repeats the
+compares them with the Spark jobs. The k-core is a recursive CTE that repeats the
 user and item degree filters until a step keeps every row.
 """
 

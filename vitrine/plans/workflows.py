@@ -21,7 +21,7 @@ from vitrine.plans.stages import (STAGE_CONFIG, Tracker, clean_stage, evaluate_s
 from vitrine.session import work_dir
 from vitrine.sources.raw_log import read_raw_log
 
-# The three configurations the project's model comparison reports (v1 to v3).
+# Configurations compared by default: d = 32 and d = 64 for 5 epochs, d = 32 for 10 epochs.
 SWEEP_GRID = [
     TrainConfig(embedding_dim=32, learning_rate=0.001, epochs=5, patience=3),
     TrainConfig(embedding_dim=64, learning_rate=0.001, epochs=5, patience=3),
