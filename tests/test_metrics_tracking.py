@@ -72,3 +72,16 @@ def test_scalable_percentiles_match_exact(spark):
     assert np.allclose(got, want)
     ties = spark.createDataFrame([(1.0,)] * 500 + [(2.0,)] * 500, "v double")
     assert exact_percentiles(ties, "v", [0.5], small_limit=10) == [1.5]
+
+
+def test_promote_adds_alias_to_empty_table_and_keeps_others(spark):
+    from vitrine.functions.frames import small_frame
+    from vitrine.operators.tracking import promote
+    winners = spark.createDataFrame([("m", 2)], "name string, version long")
+    empty = small_frame(spark, [], "name string, alias string, version bigint, updated_time bigint")
+    assert [tuple(r) for r in promote(empty, winners).select("name", "alias", "version").collect()] == \
+        [("m", "production", 2)]
+    current = spark.createDataFrame([("m", "production", 1, 5), ("m", "staging", 1, 5), ("x", "production", 3, 5)],
+                                    "name string, alias string, version long, updated_time long")
+    got = sorted(tuple(r) for r in promote(current, winners).select("name", "alias", "version").collect())
+    assert got == [("m", "production", 2), ("m", "staging", 1), ("x", "production", 3)]
