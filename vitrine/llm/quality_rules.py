@@ -167,6 +167,35 @@ def fit_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
     return train_line_model(features, [r.quality | (f @ alone.weights > 0) for f, r in zip(features, rows)])
 
 
+def judge_batch(batch: pa.RecordBatch, model: LineModel | None, min_share: float) -> pa.RecordBatch:
+    """The columns ``COLUMNS`` for each row of a batch with ``doc_id`` and ``text``."""
+    texts = batch.column("text")
+    words, starts = split_words(texts)
+    n_words = np.diff(starts)
+    runs, run_starts = shingle_hashes(word_hashes(words), starts)
+    owner = np.repeat(np.arange(len(n_words)), np.diff(run_starts))
+    order = np.lexsort((runs, owner))
+    same = (runs[order][1:] == runs[order][:-1]) & (owner[order][1:] == owner[order][:-1])
+    again = np.zeros(len(runs), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    first = (np.arange(len(runs)) + (starts[:-1] - run_starts[:-1])[owner])[again]
+    edges = np.bincount(first, minlength=len(words) + 6) - np.bincount(first + 5, minlength=len(words) + 6)
+    repeated = _sums(np.cumsum(edges)[:len(words)] > 0, starts)
+    features, line_starts, counts = line_features(texts)
+    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+    share = np.ones(len(n_words))
+    if model is not None:
+        scores, sizes = (features @ model.weights).tolist(), counts["size"]
+        for i in np.flatnonzero(np.diff(line_starts)):
+            a, b = line_starts[i], line_starts[i + 1]
+            share[i] = sizes[a:b] @ np.array(content_lines(scores[a:b], model.moves)) / sizes[a:b].sum()
+    chars = _sums(pc.utf8_length(words).to_numpy(), starts)
+    columns = (n_words, chars, counts["symbols"], counts["duplicates"], repeated, failed,
+               ~failed & (share >= min_share), share)
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)],
+                                      [c.split()[0] for c in COLUMNS.split(", ")])
+
+
 def judge_documents(docs: DataFrame, model: LineModel | None, min_share: float = MIN_CONTENT_SHARE) -> DataFrame:
     """One row of counts and verdicts (``COLUMNS``) for each row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
@@ -175,39 +204,14 @@ def judge_documents(docs: DataFrame, model: LineModel | None, min_share: float =
     lines decoded as content; without a model only the plain rules count. A null or empty text has no
     words and fails.
     """
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: (judge_batch(b, model, min_share) for b in slices(batches)), COLUMNS)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = batch.column("text")
-            words, starts = split_words(texts)
-            n_words = np.diff(starts)
-            runs, run_starts = shingle_hashes(word_hashes(words), starts)
-            owner = np.repeat(np.arange(len(n_words)), np.diff(run_starts))
-            order = np.lexsort((runs, owner))
-            same = (runs[order][1:] == runs[order][:-1]) & (owner[order][1:] == owner[order][:-1])
-            again = np.zeros(len(runs), bool)
-            again[order[1:][same]] = again[order[:-1][same]] = True
-            first = (np.arange(len(runs)) + (starts[:-1] - run_starts[:-1])[owner])[again]
-            edges = np.zeros(len(words) + 6, np.int64)
-            np.add.at(edges, first, 1)
-            np.add.at(edges, first + 5, -1)
-            repeated = _sums(np.cumsum(edges)[:len(words)] > 0, starts)
-            features, line_starts, counts = line_features(texts)
-            failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-            share = np.ones(len(n_words))
-            if model is not None:
-                scores, sizes = (features @ model.weights).tolist(), counts["size"]
-                for i in np.flatnonzero(np.diff(line_starts)):
-                    a, b = line_starts[i], line_starts[i + 1]
-                    share[i] = sizes[a:b] @ np.array(content_lines(scores[a:b], model.moves)) / sizes[a:b].sum()
-            chars = _sums(pc.utf8_length(words).to_numpy(), starts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")] + [pa.array(x) for x in (
-                    n_words, chars, counts["symbols"], counts["duplicates"], repeated, failed,
-                    ~failed & (share >= min_share), share)],
-                [c.split()[0] for c in COLUMNS.split(", ")])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, COLUMNS)
+
+def keep_good(docs: DataFrame, model: LineModel | None, min_share: float = MIN_CONTENT_SHARE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
+    return docs.mapInArrow(
+        lambda batches: (b.filter(judge_batch(b, model, min_share).column("kept")) for b in slices(batches)), docs.schema)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,10 +38,11 @@ class Scratch:
                 self._made.remove(name)
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Inner join of ``rows`` with the saved table ``few``, whose ``key`` is unique and whose rows are narrow.
+def join_few(rows: DataFrame, few: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS,
+             how: str = "inner") -> DataFrame:
+    """Join of ``rows`` with the saved table ``few``, whose ``key`` is unique and whose rows are narrow.
 
     Up to ``max_broadcast`` rows of ``few`` are broadcast, so ``rows`` stay where they are; more take a
     shuffled join.
     """
-    return rows.join(F.broadcast(few) if few.count() <= max_broadcast else few, key)
+    return rows.join(F.broadcast(few) if few.count() <= max_broadcast else few, key, how)
