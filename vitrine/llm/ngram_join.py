@@ -170,7 +170,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: np
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values))],
                 ["id", "set"])
 
-    needed = scratch.save(f"{name}-ids", pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed = scratch.save(f"{name}-ids", pairs.selectExpr("a doc_id").union(pairs.select("b")).distinct())
     texts = join_few(docs.select(F.col("doc_id").cast("long"), "text"), needed, "doc_id")
     whole = scratch.save(f"{name}-sets", texts.mapInArrow(full, "id long, set array<long>").dropDuplicates(["id"]))
     both = pairs.join(whole.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
