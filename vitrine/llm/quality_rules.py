@@ -28,6 +28,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
 SAMPLE_PER_LABEL = 1000
+TRAINING_LINES = 40
 FEATURES = 6
 COLUMNS = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, content_share double")
@@ -84,8 +85,12 @@ def train_line_model(features: list[np.ndarray], labels: list[np.ndarray], chain
                      rate: float = 0.1, decay: float = 1e-3) -> LineModel:
     """Fit the chain to labelled lines by gradient ascent on their likelihood (Adam).
 
-    Texts count alike, whatever their length. Without ``chain``, neighbours have no influence.
+    Texts are learnt in pieces of ``TRAINING_LINES`` lines, which count alike. Without ``chain``,
+    neighbours have no influence.
     """
+    cut = [(i, at) for i, f in enumerate(features) for at in range(0, len(f), TRAINING_LINES)]
+    labels = [labels[i][at:at + TRAINING_LINES] for i, at in cut]
+    features = [features[i][at:at + TRAINING_LINES] for i, at in cut]
     longest = max(len(f) for f in features)
     x = np.zeros((len(features), longest, features[0].shape[1]))
     there = np.zeros((len(features), longest), bool)
