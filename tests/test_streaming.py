@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from vitrine.plans import jobs
 from vitrine.streaming.click_stream import VersionedTable, daily_event_counts, ingest_interactions, \
     visitor_activity_upsert
 
@@ -35,7 +36,15 @@ def test_counts_and_upsert_equal_batch(spark, small_dir, scratch):
     raw = (spark.read.parquet(f"{small_dir}/raw_events.parquet")
            .where(F.col("event").isin("view", "addtocart", "transaction")).dropDuplicates(["log_offset"]))
     total = raw.where(F.col("timestamp").isNotNull()).count()
-    assert spark.read.parquet(scratch + "/d").agg(F.sum("events")).first()[0] == total
+    assert VersionedTable(spark, scratch + "/d").current().agg(F.sum("events")).first()[0] == total
     act = VersionedTable(spark, scratch + "/v").current()
     assert act.agg(F.sum("interactions")).first()[0] == raw.where(F.col("visitorid").isNotNull()).count()
     assert act.count() == raw.where(F.col("visitorid").isNotNull()).select("visitorid").distinct().count()
+
+
+def test_streams_read_a_table_of_part_files(spark, small_dir, scratch):
+    raw = spark.read.parquet(f"{small_dir}/raw_events.parquet")
+    raw.repartition(3).write.parquet(f"{scratch}/parts/raw_events.parquet")
+    for job in (jobs.stream_ingest_interactions, jobs.stream_daily_event_counts, jobs.stream_visitor_degree_upsert):
+        single, parts = job(spark, small_dir), job(spark, f"{scratch}/parts")
+        assert single.count() > 0 and single.exceptAll(parts).count() == parts.exceptAll(single).count() == 0

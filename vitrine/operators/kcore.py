@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from vitrine.functions.fingerprints import fingerprint, folder_for, is_missing
 from vitrine.functions.frames import small_frame
 
 DEFAULT_MAX_BROADCAST_KEYS = 500_000
@@ -80,9 +81,17 @@ class RoundStore:
     round is always complete.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, shared: bool = True):
+        """``shared`` folders may hold rounds of an earlier run; set it to False for a folder new to this run."""
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.shared = shared
+
+    def for_input(self, df: DataFrame, *params) -> RoundStore:
+        """The store of runs with the same input rows and parameters."""
+        if not self.shared:
+            return self
+        return RoundStore(self.spark, folder_for(self.spark, self.folder, fingerprint(df, *params)), shared=False)
 
     def round_path(self, r: int) -> str:
         return f"{self.folder}/round-{r:05d}"
@@ -98,7 +107,9 @@ class RoundStore:
     def progress(self) -> list[tuple[int, int, bool]]:
         try:
             rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self.progress_path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return []
         return sorted((int(r["round"]), int(r["rows"]), bool(r["final"])) for r in rows)
 
@@ -135,15 +146,16 @@ def kcore_filter(df: DataFrame, k: int = 5, store: RoundStore | None = None,
 
     Rounds run to the true fixpoint; ``rounds`` counts them, including the
     last one that removes nothing. With a ``store`` every finished round is
-    saved, and a run on a store that already holds rounds continues after the
-    last of them instead of starting again. ``stop_after_rounds`` stops a run
+    saved, and a run on a store that already holds rounds of the same input and
+    parameters continues after the last of them instead of starting again. ``stop_after_rounds`` stops a run
     (raising ``StoppedEarly``) once that many rounds of this call are done,
     which is how an interruption is exercised. ``write_final`` writes the
     result once more as the store's final table.
     """
     if store is None:
         from vitrine.session import work_dir
-        store = RoundStore(df.sparkSession, work_dir(df.sparkSession, "kcore"))
+        store = RoundStore(df.sparkSession, work_dir(df.sparkSession, "kcore"), shared=False)
+    store = store.for_input(df, k, user_col, item_col)
     done = store.progress()
     finals = [p for p in done if p[2]]
     if finals:

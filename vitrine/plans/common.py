@@ -33,7 +33,7 @@ def weighted_events(spark: SparkSession, tables_dir: str, extra: list[str] | Non
 def weighted_kcore(spark: SparkSession, tables_dir: str, k: int = 5,
                    folder: str | None = None) -> KCoreResult:
     """The k-core of the weighted events, with its rounds kept under ``folder``."""
-    store = RoundStore(spark, folder or work_dir(spark, f"kcore-{k}"))
+    store = RoundStore(spark, folder or work_dir(spark, f"kcore-{k}"), shared=folder is not None)
     return kcore_filter(weighted_events(spark, tables_dir), k, store)
 
 

@@ -169,7 +169,7 @@ def resume_kcore_after_stop(spark: SparkSession, tables_dir: str, out_dir: str |
 
     The final table is written once, when the fixpoint is reached.
     """
-    store = RoundStore(spark, _out(spark, out_dir, "resume_kcore"))
+    store = RoundStore(spark, _out(spark, out_dir, "resume_kcore"), shared=out_dir is not None)
     res = kcore_filter(weighted_events(spark, tables_dir).select(*INTERACTION), k, store,
                        stop_after_rounds=stop_after_rounds, write_final=True)
     return res.rows.select(*INTERACTION)
@@ -199,7 +199,7 @@ def kcore_size_by_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] =
     base_rows, _ = base_store.save(base, 0)
 
     def one(k: int):
-        res = kcore_filter(base_rows, k, RoundStore(spark, f"{store_root}/k={k}"))
+        res = kcore_filter(base_rows, k, RoundStore(spark, f"{store_root}/k={k}", shared=False))
         s = res.rows.agg(F.count_distinct("user_id").alias("u"),
                          F.count_distinct("item_id").alias("i")).first()
         return (int(k), int(res.count), int(s["u"]), int(s["i"]), int(res.rounds))
@@ -384,29 +384,32 @@ def promote_best_version(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def stream_ingest_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the log into an interaction table (copies dropped) and read the table back."""
-    from vitrine.streaming.click_stream import ingest_interactions
+    from vitrine.streaming.click_stream import ingest_interactions, log_files
     base = _out(spark, out_dir, "stream_ingest")
-    ingest_interactions(spark, tables_dir, f"{base}/interactions", f"{base}/_checkpoint",
-                        file_glob="raw_events.parquet")
+    folder, file_name = log_files(spark, tables_dir)
+    ingest_interactions(spark, folder, f"{base}/interactions", f"{base}/_checkpoint", file_glob=file_name)
     return spark.read.parquet(f"{base}/interactions").select(
         "log_offset", "user_id", "item_id", "rating", "event_ms")
 
 
 def stream_daily_event_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the log into a per-day, per-type count table and read the table back."""
-    from vitrine.streaming.click_stream import daily_event_counts as stream_counts
+    from vitrine.streaming.click_stream import VersionedTable, daily_event_counts as stream_counts, log_files
     base = _out(spark, out_dir, "stream_daily")
-    stream_counts(spark, tables_dir, f"{base}/daily_counts", f"{base}/_checkpoint",
-                  file_glob="raw_events.parquet")
-    return spark.read.parquet(f"{base}/daily_counts").select("event_date", "event", "events")
+    folder, file_name = log_files(spark, tables_dir)
+    stream_counts(spark, folder, f"{base}/daily_counts", f"{base}/_checkpoint", file_glob=file_name)
+    counts = VersionedTable(spark, f"{base}/daily_counts").current()
+    if counts is None:
+        return small_frame(spark, [], "event_date date, event string, events bigint")
+    return counts.select("event_date", "event", "events")
 
 
 def stream_visitor_degree_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the log into a per-visitor activity table, merged batch by batch, and read it back."""
-    from vitrine.streaming.click_stream import VersionedTable, visitor_activity_upsert
+    from vitrine.streaming.click_stream import VersionedTable, log_files, visitor_activity_upsert
     base = _out(spark, out_dir, "stream_visitors")
-    visitor_activity_upsert(spark, tables_dir, f"{base}/activity", f"{base}/_checkpoint",
-                            file_glob="raw_events.parquet")
+    folder, file_name = log_files(spark, tables_dir)
+    visitor_activity_upsert(spark, folder, f"{base}/activity", f"{base}/_checkpoint", file_glob=file_name)
     cur = VersionedTable(spark, f"{base}/activity").current()
     if cur is None:
         return small_frame(spark, [], "visitorid bigint, interactions bigint, rating_sum double, "

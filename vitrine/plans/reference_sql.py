@@ -285,3 +285,23 @@ STREAM_VISITOR_DEGREE_UPSERT_SQL = f"""SELECT visitorid, count(*) AS interaction
   sum(CASE event WHEN 'view' THEN 1.0 WHEN 'addtocart' THEN 2.0 ELSE 3.0 END) AS rating_sum,
   max(timestamp) AS last_event_ms
 FROM {_DISTINCT} WHERE event IN ('view', 'addtocart', 'transaction') AND visitorid IS NOT NULL GROUP BY visitorid"""
+
+WEEKLY_COLD_START_SQL = """
+WITH production AS (
+    SELECT version FROM model_aliases WHERE name = 'recsys-neural' AND alias = 'production'
+), users AS (
+    SELECT visitorid FROM model_user_vectors WHERE name = 'recsys-neural' AND version IN (SELECT version FROM production)
+), items AS (
+    SELECT itemid FROM model_item_vectors WHERE name = 'recsys-neural' AND version IN (SELECT version FROM production)
+), events AS (
+    SELECT DISTINCT log_offset, timestamp, visitorid, itemid,
+           visitorid NOT IN (SELECT visitorid FROM users) AS new_user, itemid NOT IN (SELECT itemid FROM items) AS new_item
+    FROM raw_events
+    WHERE event IN ('view', 'addtocart', 'transaction')
+      AND timestamp IS NOT NULL AND visitorid IS NOT NULL AND itemid IS NOT NULL
+)
+SELECT CAST(date_trunc('week', epoch_ms(timestamp)) AS DATE) AS week_start, count(*) AS interactions,
+       count(DISTINCT visitorid) FILTER (new_user) AS new_users, count(DISTINCT itemid) FILTER (new_item) AS new_items,
+       avg(CAST(new_user OR new_item AS DOUBLE)) AS unscorable_share
+FROM events GROUP BY week_start
+"""

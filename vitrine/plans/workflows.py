@@ -116,28 +116,6 @@ def hyperparameter_sweep(spark: SparkSession, tables_dir: str, out_dir: str | No
                                 tracker.table("run_metrics"))
 
 
-def score_with_production_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                config: TrainConfig | None = None) -> DataFrame:
-    """Train and promote a version, then score every feature pair with the production version.
-
-    The version is resolved through the alias and version tables, and its
-    model tables are loaded from the version's source; ids without vectors
-    score NULL.
-    """
-    base = _base(spark, out_dir, "score_production")
-    feats = _features(spark, tables_dir, base)
-    tracker = Tracker(spark, f"{base}/tracker")
-    run = train_stage(spark, feats.features, f"{base}/train", tracker, config or TrainConfig(), feats.maps)
-    evaluate_stage(spark, feats.features, run, tracker)
-    aliases = promote_stage(tracker)
-    prod = aliases.where((F.col("name") == "recsys-neural") & (F.col("alias") == "production"))
-    source = (tracker.table("model_versions").join(prod.select("name", "version"), ["name", "version"])
-              .select("source").first()["source"])
-    model = load_model(spark, source)
-    pairs = feats.features.select("user_id", "item_id").distinct()
-    return model.score(pairs, out_col="score").select("user_id", "item_id", "score")
-
-
 def save_load_model_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            dim: int = 32, seed: int = 42) -> DataFrame:
     """Save a seeded model as tables, rebuild it, and score every feature row with both."""

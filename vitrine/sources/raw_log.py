@@ -9,7 +9,7 @@ and Catalyst pushes both into the Parquet scan.
 
 from __future__ import annotations
 
-import os
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,31 +80,30 @@ def read_event_csv(spark: SparkSession, path: str,
     ``event`` keeps its text exactly (spaces and case), an empty field is NULL.
     """
     required = list(required or REQUIRED_CSV_COLUMNS)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"click-log file not found: {path}")
     try:
-        # Every column as text: types are applied by name below, never by position.
-        df = spark.read.options(header=True, inferSchema=False, ignoreLeadingWhiteSpace=False,
-                                ignoreTrailingWhiteSpace=False, mode="PERMISSIVE").csv(path)
+        first = spark.read.text(path).first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"click-log file not found: {path}") from exc
         raise
-    missing = [c for c in required if c not in df.columns]
+    names = next(csv.reader([first["value"]])) if first else []
+    missing = [c for c in required if c not in names]
     if missing:
         raise ValueError(f"click-log CSV lacks required columns: {missing}")
-    return df.select(
-        F.col("visitorid").cast("long").alias("visitorid"),
-        F.col("event").alias("event"),
-        F.col("itemid").cast("long").alias("itemid"),
-    )
+    # Columns are numbered, since Spark takes names that differ in case only for the same.
+    places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+    df = spark.read.schema(places).options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                           ignoreTrailingWhiteSpace=False, mode="PERMISSIVE").csv(path)
+    types = {"visitorid": "long", "event": "string", "itemid": "long"}
+    return df.select(*[(F.col(f"c{names.index(c)}") if c in names else F.lit(None)).cast(t).alias(c)
+                       for c, t in types.items()])
 
 
 def write_event_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write click-log rows as CSV with a header; NULL becomes an empty field."""
     out = df.select(*(columns or df.columns))
     (out.write.mode("overwrite")
-        .options(header=True, emptyValue='""', nullValue="", quoteAll=False,
+        .options(header=True, emptyValue='""', nullValue="", quoteAll=False, escape='"',
                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path))
 
