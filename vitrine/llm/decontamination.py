@@ -50,11 +50,12 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCEN
     Repeated rows of either table count once.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
-    items = scratch.save("items", with_shingles(benchmark.dropDuplicates(["item_id", "text"]), "item_id")
-                         .where(F.size("shingles") > 0))
+    items = scratch.save("items", with_shingles(benchmark.dropDuplicates(["item_id", "text"]), "item_id"))
+    items = items.where(F.size("shingles") > 0)
     sketches = scratch.save("sketches", item_sketches(items, percent).groupBy("hash").agg(
         F.collect_set("item_id").alias("items")))
-    hashes = with_shingles(docs, "doc_id").select("doc_id", F.explode("shingles").alias("hash"))
+    # explode() would add a filter on the array's size, which Spark computes a second time, word by word.
+    hashes = with_shingles(docs, "doc_id").select("doc_id", F.explode_outer("shingles").alias("hash"))
     found = join_few(hashes, sketches, "hash", MAX_BROADCAST_HASHES).select("doc_id", F.explode("items").alias("item_id"))
     found = scratch.save("found", found.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")))
     texts = with_shingles(join_few(docs.select("doc_id", "text"), found, "doc_id"), "doc_id", "items")
