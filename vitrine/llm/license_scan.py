@@ -92,15 +92,16 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = PERCENT)
     count once.
     """
     scratch = Scratch(docs.sparkSession, "license-scan")
-    wanted = with_runs(templates, "license", "text").where(F.size("runs") > 0).select(
+    wanted = with_runs(templates, "license", "text").select(
         F.xxhash64("license", "text").alias("template"), "license", "runs")
-    wanted = scratch.save("templates", wanted.dropDuplicates(["template"]))
+    wanted = scratch.save("templates", wanted.dropDuplicates(["template"])).where(F.size("runs") > 0)
     long = F.size("runs") >= LONG
     keys = wanted.select("template", F.explode(F.when(long, window_values(F.col("runs"), 1)).otherwise(
         F.col("runs"))).alias("value"))
     keys = scratch.save("keys", keys.groupBy("value").agg(F.collect_set("template").alias("templates")))
     runs = with_runs(docs, "doc_id")
-    values = runs.select("doc_id", F.explode(F.array_distinct(F.concat("runs", window_values(F.col("runs"), WIDTH)))).alias("value"))
+    # explode() would add a filter on the array's size, which Spark computes a second time.
+    values = runs.select("doc_id", F.explode_outer(F.array_distinct(F.concat("runs", window_values(F.col("runs"), WIDTH)))).alias("value"))
     found = join_few(values, keys, "value").select("doc_id", F.explode("templates").alias("template"))
     found = scratch.save("found", found.groupBy("doc_id").agg(F.collect_set("template").alias("templates")))
     texts = with_runs(join_few(docs.select("doc_id", "text"), found, "doc_id"), "doc_id", "templates")
