@@ -31,7 +31,7 @@ from vitrine.llm.text_arrays import slices
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 MARKED_WORD = re.compile(" +[^ ]*")
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 200_000
 
 
 @dataclass
