@@ -108,9 +108,9 @@ def describe_sets(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFram
 
 
 def shared_prefix_lists(sets: DataFrame) -> DataFrame:
-    """``token, pos, id, n``: the distinct sets (``id``, their smallest doc_id) that meet others at a prefix shingle.
+    """``token, pos, id, n, shared``: the distinct sets (``id``, their smallest doc_id) that meet others at a prefix shingle.
 
-    The large shuffle carries groups, not documents, and drops every shingle that only one group has.
+    ``shared`` counts the lists a set is in: the fewer words a near copy has of its own, the more. The large shuffle carries groups, not documents, and drops every shingle that only one group has.
     """
     classes = sets.where("n > 0").groupBy("n", "prefix_key", "key_a", "key_b").agg(F.min("doc_id").alias("id"))
     groups = sets.where("n > 0").groupBy("n", "prefix_key").agg(F.first("prefix").alias("prefix"))
@@ -123,7 +123,7 @@ def shared_prefix_lists(sets: DataFrame) -> DataFrame:
     crowded = classes.groupBy("n", "prefix_key").count().where("count > 1")
     within = classes.join(crowded, ["n", "prefix_key"]).select(
         F.col("prefix_key").alias("token"), F.lit(0).alias("pos"), "id", "n")
-    return across.unionByName(within)
+    return across.unionByName(within).withColumn("shared", F.count("*").over(Window.partitionBy("id")))
 
 
 def _sizes_fit(percent: int) -> Column:
@@ -131,9 +131,14 @@ def _sizes_fit(percent: int) -> Column:
 
 
 def pivot_pairs(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each list member paired with a pivot of its list and size band, if their components differ."""
+    """Each list member paired with a pivot of its list and size band, if their components differ.
+
+    The first pivot is the set that shares most with others, which most near copies resemble. Later turns
+    draw sets at random, those that share much more often.
+    """
     lists = lists.withColumn("band", F.floor(4 * F.log2("n")))
-    order = F.xxhash64("id", F.pmod("token", F.lit(3)), F.lit(turn))
+    drawn = F.pmod(F.xxhash64("id", F.pmod("token", F.lit(3)), F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
+    order = F.struct(-F.col("shared") * drawn, F.xxhash64("id"))
     pivots = lists.groupBy("token", "band").agg(F.min(F.struct(order.alias("order"), "id", "n", "part")).alias("p"))
     pairs = lists.join(pivots, ["token", "band"]).where("part <> p.part")
     pairs = pairs.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("p.id").alias("b"),
