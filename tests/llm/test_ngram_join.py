@@ -45,3 +45,10 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(tuple(r) for r in ngram_components(docs).collect()) == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
     assert ngram_components(docs.limit(0)).collect() == []
+
+
+def test_sets_on_both_sides_of_a_power_of_two_link(spark):
+    words = [f"w{i}" for i in range(70)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:66])), (3, " ".join(words[:50]))]
+    found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 66, 1), (2, 62, 1), (3, 46, 3)]

@@ -9,7 +9,7 @@ the index:
    in the order, so that common passages stay out of the prefixes.
 2. Documents with the same prefix and set size form one group, indexed once.
 3. Groups that share a prefix shingle are candidates. They expand to their
-   distinct sets; bounds from sizes, positions and histograms thin the pairs.
+   distinct sets; bounds from sizes, positions and parities thin the pairs.
 4. The remaining pairs are compared by their full sets.
 
 The result is the components of the links. A pair inside one component adds
@@ -19,6 +19,7 @@ all pairs between different components are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,6 @@ PERCENT = 80
 PIVOT_ROUNDS = 2
 BUCKET_BITS = 18
 LEVEL_BITS = 6
-BARS = 64
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +82,22 @@ def _per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
+def _parities(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, whether each of its buckets holds an odd number of shingles, as bits of 64-bit words.
+
+    A text has a power of two of buckets, at least one per shingle and 64 in all. Two sets differ in at
+    least as many shingles as their parities differ in bits.
+    """
+    n = np.diff(starts)
+    words = 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(words)])
+    bits = np.repeat(ends[:-1] * 64, n) + (values & np.repeat(words * 64 - 1, n))
+    odd = (np.bincount(bits, minlength=ends[-1] * 64) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64), ends
+
+
 def describe_sets(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """Per document: set size ``n``, keys of the set and of its prefix, the prefix, and ``bars``, a histogram."""
+    """Per document: set size ``n``, keys of the set and of its prefix, the prefix, and ``parity``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -93,18 +107,17 @@ def describe_sets(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFram
             ends = np.concatenate([[0], np.cumsum(size)])
             prefix = values[np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], size)]
             mixed = (values ^ (values >> 31)) * np.int64(0x369DEA0F31A53F85)
-            owner = np.repeat(np.arange(len(n)), n)
-            bars = np.bincount(owner * BARS + values % BARS, minlength=len(n) * BARS)
+            parity, words = _parities(values, starts)
             spread = prefix * np.int64(0x2545F4914F6CDD1D)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(n), pa.array(_per_text(values, starts)),
                 pa.array(_per_text(mixed ^ (mixed >> 29), starts)), pa.array(_per_text(spread ^ (spread >> 32), ends)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefix)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * BARS, pa.int32()), pa.array(bars, pa.int32())),
-            ], ["doc_id", "n", "key_a", "key_b", "prefix_key", "prefix", "bars"])
+                pa.ListArray.from_arrays(pa.array(words, pa.int32()), pa.array(parity)),
+            ], ["doc_id", "n", "key_a", "key_b", "prefix_key", "prefix", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n long, key_a long, key_b long, prefix_key long, prefix array<long>, bars array<int>")
+        describe, "doc_id long, n long, key_a long, key_b long, prefix_key long, prefix array<long>, parity array<long>")
 
 
 def shared_prefix_lists(sets: DataFrame) -> DataFrame:
@@ -158,13 +171,27 @@ def remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").distinct()
 
 
+def _bits_apart(a: Column, b: Column, percent: int) -> Column:
+    """In how many bits two parities differ, the longer one folded to the length of the other."""
+
+    def folded(x: Column, other: Column) -> Column:
+        for _ in range(math.ceil(math.log2(100 / percent))):
+            half = F.floor(F.size(x) / 2).cast("int")
+            halves = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda u, v: u.bitwiseXOR(v))
+            x = F.when(F.size(x) > F.size(other), halves).otherwise(x)
+        return x
+
+    differ = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: np.ndarray, scratch: Scratch,
                   name: str, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
-    bars = sets.select("doc_id", "bars").dropDuplicates(["doc_id"])
-    apart = F.aggregate(F.zip_with("bars_a", "bars_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    pairs = pairs.join(bars.select(F.col("doc_id").alias("a"), F.col("bars").alias("bars_a")), "a")
-    pairs = pairs.join(bars.select(F.col("doc_id").alias("b"), F.col("bars").alias("bars_b")), "b")
+    parities = sets.select("doc_id", "parity").dropDuplicates(["doc_id"])
+    pairs = pairs.join(parities.select(F.col("doc_id").alias("a"), F.col("parity").alias("parity_a")), "a")
+    pairs = pairs.join(parities.select(F.col("doc_id").alias("b"), F.col("parity").alias("parity_b")), "b")
+    apart = _bits_apart(F.col("parity_a"), F.col("parity_b"), percent)
     close = (F.col("n_a") + F.col("n_b")) * (100 - percent) >= apart * (100 + percent)
     pairs = scratch.save(f"{name}-pairs", pairs.where(close).select("a", "n_a", "b", "n_b"))
 
