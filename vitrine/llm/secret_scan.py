@@ -3,7 +3,8 @@
 Three fixed patterns find assignments, access keys and long hexadecimal
 strings. A small character-level convolutional network then reads every other
 long token that holds a digit, with the text around it, and adds those that look
-like secrets. It runs in NumPy inside the tasks.
+like secrets. It runs in NumPy inside the tasks. A key may end a long path, so long
+tokens are read in overlapping windows up to their ends; the highest score counts.
 
 The network is trained on labelled findings. A held-out part of them calibrates
 its scores and sets the threshold: the highest that still finds the required
@@ -47,8 +48,14 @@ def base_secrets(text: str) -> list[Span]:
             + [("hex", *m.span()) for m in HEX.finditer(text)])
 
 
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Stretches of up to ``INSIDE`` characters that cover a candidate; each overlaps the next by half or more."""
+    last = max(start, end - INSIDE)
+    return [(at, min(at + INSIDE, end)) for at in (*range(start, last, INSIDE // 2), last)]
+
+
 def window_codes(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes of the candidate's first ``INSIDE`` characters and ``CONTEXT`` on each side; 0 is padding."""
+    """Character codes of a window of up to ``INSIDE`` characters and ``CONTEXT`` on each side; 0 is padding."""
     codes = np.zeros(2 * CONTEXT + INSIDE, np.int64)
     before, inside, after = text[max(0, start - CONTEXT):start], text[start:end][:INSIDE], text[end:end + CONTEXT]
     for at, part, shift in ((CONTEXT - len(before), before, 1), (CONTEXT, inside, SIGNS), (CONTEXT + INSIDE, after, 1)):
@@ -84,7 +91,11 @@ class SecretModel:
 
 
 def labelled_findings(n: int = N_LABELLED, seed: int = 11) -> list[tuple[str, int, int, int]]:
-    """Made-up findings ``(text, start, end, is_secret)`` in the usual formats of secrets and of harmless tokens."""
+    """Made-up findings ``(text, start, end, is_secret)`` in the usual formats of secrets and of harmless tokens.
+
+    Some tokens stand in a path. Of a long token one window is given, which is secret if it holds the whole
+    secret or half a window of it, as some window of each secret does.
+    """
     rng = random.Random(seed)
     pick = lambda chars, k: "".join(rng.choices(chars, k=k))
     lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
@@ -110,11 +121,17 @@ def labelled_findings(n: int = N_LABELLED, seed: int = 11) -> list[tuple[str, in
     leads = ["", " ", "key: ", "auth=", "bearer ", "credentials ", "see ", "at ", "id ", '"', "file ", "https://", "("]
     rows = []
     for i in range(n):
-        token = rng.choice(secrets if i % 2 else harmless)()
+        part = rng.choice(secrets if i % 2 else harmless)()
+        path = words(rng.randint(1, 14), "/") + "/" if rng.random() < 0.3 else ""
+        token = path + part + ("/" + words(rng.randint(1, 5), "/") if rng.random() < 0.1 else "")
         before = words(rng.randint(0, 6), " ") + " " + rng.choice(leads)
         if re.search("[0-9]", token) and len(token) >= 16:
-            rows.append((f"{before}{token}{rng.choice(['', ' ', chr(34), '. ', ')'])} {words(4, ' ')}",
-                         len(before), len(before) + len(token), i % 2))
+            start, end = rng.choice(windows(len(before), len(before) + len(token)))
+            at = len(before) + len(path)
+            held = max(0, min(end, at + len(part)) - max(start, at))
+            if i % 2 == 0 or held == 0 or held >= min(len(part), INSIDE // 2):
+                rows.append((f"{before}{token}{rng.choice(['', ' ', chr(34), '. ', ')'])} {words(4, ' ')}",
+                             start, end, int(i % 2 and held > 0)))
     return rows
 
 
@@ -155,13 +172,13 @@ def find_secrets(texts: list[str], model: SecretModel) -> list[tuple[list[Span],
     """For each text the findings of the patterns, and those that the network adds elsewhere."""
     base = [base_secrets(t) for t in texts]
     more: list[list[Span]] = [[] for _ in texts]
-    spans = [(i, x) for i, t in enumerate(texts)
-             for x in free_of([("secret", *m.span()) for m in CANDIDATE.finditer(t)], base[i])]
-    for at in range(0, len(spans), 4096):
-        part = spans[at:at + 4096]
-        scores = model.scores(np.stack([window_codes(texts[i], s, e) for i, (_, s, e) in part]))
-        for (i, span), score in zip(part, scores):
-            if score >= model.threshold:
+    parts = [(i, x, window) for i, t in enumerate(texts)
+             for x in free_of([("secret", *m.span()) for m in CANDIDATE.finditer(t)], base[i]) for window in windows(*x[1:])]
+    for at in range(0, len(parts), 4096):
+        part = parts[at:at + 4096]
+        scores = model.scores(np.stack([window_codes(texts[i], *window) for i, _, window in part]))
+        for (i, span, _), score in zip(part, scores):
+            if score >= model.threshold and span not in more[i][-1:]:
                 more[i].append(span)
     return list(zip(base, more))
 
