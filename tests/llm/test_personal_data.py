@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from vitrine.llm.personal_data import KINDS, disguised, identifiers, scan_personal_data
+from vitrine.llm.personal_data import KINDS, disguised, find_personal_data, identifiers, scan_personal_data
 from vitrine.llm.spans import summary
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -57,6 +57,13 @@ def test_disguises_keep_source_places():
         assert disguised(text) == []
 
 
+def test_whole_address_beside_its_plain_fragment():
+    # The addresses are made up for the test, with Cyrillic letters in them.
+    for text, plain in (("jane@mail.exаmple.com", ("email", 0, 12)), ("аlice@mail.com", ("email", 1, 14))):
+        assert find_personal_data([text]) == [([plain], [("email", 0, len(text))])]
+    assert find_personal_data(["é jane@mail.com, а"]) == [([("email", 2, 15)], [])]
+
+
 def test_summary(spark):
     texts = [None, "", "a@b.co 10.0.0.1", "no one", "joe [at] b.co and c@d.ef", "x" * 200_000 + " +1 (459) 555-9246"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "0 spans")

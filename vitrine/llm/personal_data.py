@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm.spans import Span, add_findings, free_of, summary
+from vitrine.llm.spans import Span, add_findings, summary
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -131,10 +131,25 @@ def disguised(text: str) -> list[Span]:
     return [(kind, source(start), source_end(end)) for kind, start, end in identifiers(plain)]
 
 
+def not_inside(more: list[Span], base: list[Span]) -> list[Span]:
+    """The spans of ``more`` that lie inside none of ``base``, nor inside another of their own, of the same kind."""
+    kept, reach = [], dict.fromkeys(KINDS, 0)
+    both = [(start, -end, False, kind) for kind, start, end in base] + [(start, -end, True, kind) for kind, start, end in more]
+    for start, end, new, kind in sorted(both):
+        if -end > reach[kind]:
+            reach[kind] = -end
+            if new:
+                kept.append((kind, start, -end))
+    return kept
+
+
 def find_personal_data(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
-    """For each text the plain identifiers, and the disguised ones elsewhere."""
+    """For each text the plain identifiers, and the disguised ones.
+
+    A plain pattern may match a fragment of a disguised identifier; both are given then.
+    """
     found = [(identifiers(t), disguised(t)) for t in texts]
-    return [(base, free_of(more, base) if more else []) for base, more in found]
+    return [(base, not_inside(more, base) if more else []) for base, more in found]
 
 
 def scan_personal_data(docs: DataFrame) -> DataFrame:
