@@ -57,6 +57,15 @@ def test_disguises_keep_source_places():
         assert disguised(text) == []
 
 
+def test_written_dot_allows_any_ending():
+    # The addresses are made up for the test.
+    for ending in ("ch", "pl", "ca", "au", "jp", "br", "museum", "com"):
+        for address in (f"joe at mail dot {ending}", f"joe at web.mail dot {ending}", f"joe at mail dot 4you dot {ending}"):
+            assert disguised(f"or {address}, ok") == [("email", 3, 3 + len(address))], address
+    for text in ("look at the dot in the middle", "arrive at every dot on the map", "meet at noon.then go"):
+        assert disguised(text) == []
+
+
 def test_whole_address_beside_its_plain_fragment():
     # The addresses are made up for the test, with Cyrillic letters in them.
     for text, plain in (("jane@mail.exаmple.com", ("email", 0, 12)), ("аlice@mail.com", ("email", 1, 14))):

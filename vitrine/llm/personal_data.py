@@ -29,14 +29,17 @@ LOOK_ALIKES = dict(zip("аеорсухіѕјһԁԛԝАВЕКМНОРСТУХІЅ
 FULL_WIDTH = {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
 LETTERS = LOOK_ALIKES | FULL_WIDTH
 DIGITS = dict(zero="0", oh="0", one="1", two="2", three="3", four="4", five="5", six="6", seven="7", eight="8", nine="9")
-#: Endings that tell an address in plain words (``joe at mail dot com``) from prose.
+#: Endings that tell an address in plain words (``joe at mail.com``) from prose. With a written-out ``dot``
+#: any ending will do, unless the name is one of ``PROSE`` (``look at the dot on it``).
 ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl"
+PROSE = "the|a|an|this|that|each|every|any|some|no|my|your|his|her|its|our|their"
 
 _DIGIT = rf"(?:{'|'.join(DIGITS)})"
 _OPEN, _CLOSE = r"\x20?[\[({<]\x20?", r"\x20?[\])}>]\x20?"
 DISGUISE = re.compile(
     rf"(?i:(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=[a-z0-9])\x20at\x20"
-    rf"(?=[a-z0-9-]+(?:(?:\x20dot\x20|\.)[a-z0-9-]+)*?(?:\x20dot\x20|\.)(?:{ENDINGS})\b))"
+    rf"(?=[a-z0-9-]+(?:(?:\x20dot\x20|\.)[a-z0-9-]+)*?(?:\x20dot\x20|\.)(?:{ENDINGS})\b"
+    rf"|(?!(?:{PROSE})\x20)[a-z0-9-]+(?:\.[a-z0-9-]+)*\x20dot\x20(?:[a-z0-9-]+(?:\x20dot\x20|\.))*?[a-z]{{2,}}\b))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=[a-z0-9])\x20dot\x20(?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:plus[\x20-])?{_DIGIT}(?:[\x20-]{_DIGIT}){{6,}}\b))"
     rf"|(?P<letter>[{re.escape(''.join(LETTERS))}])")
