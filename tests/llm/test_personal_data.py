@@ -66,6 +66,20 @@ def test_written_dot_allows_any_ending():
         assert disguised(text) == []
 
 
+def test_spelled_digits_in_groups_and_beside_figures():
+    # The numbers are made up for the test.
+    card = "four one one one, one one one one, one one one one, one one one one"
+    for kind, part in (("ip", "one nine two dot one six eight dot one dot seven"), ("card", card),
+                       ("card", "4111 1111, one one one one 1111"), ("phone", "+1 four one five 555 0101 22"),
+                       ("phone", "plus 1 four one five 555 0101"), ("card", "４１１１ １１１１ １１１１ １１１１")):
+        for after in (" ok", ", one of them"):
+            assert (kind, 4, 4 + len(part)) in disguised(f"see {part}{after}"), (part, after)
+    for text in ("one, two, three, four, five, six, seven, eight, nine, ten", "version one dot two", "ſix fıve one, two"):
+        assert disguised(text) == []
+    phone = "+1 415 555 0101, one of us"
+    assert find_personal_data([phone]) == [([("phone", 0, 15)], [])]
+
+
 def test_whole_address_beside_its_plain_fragment():
     # The addresses are made up for the test, with Cyrillic letters in them.
     for text, plain in (("jane@mail.exаmple.com", ("email", 0, 12)), ("аlice@mail.com", ("email", 1, 14))):

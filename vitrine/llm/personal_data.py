@@ -34,18 +34,23 @@ DIGITS = dict(zero="0", oh="0", one="1", two="2", three="3", four="4", five="5",
 ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl"
 PROSE = "the|a|an|this|that|each|every|any|some|no|my|your|his|her|its|our|their"
 
-_DIGIT = rf"(?:{'|'.join(DIGITS)})"
+_DIGIT = rf"(?a:{'|'.join(DIGITS)})"
+_FIGURE = "[0-9\uff10-\uff19]"
+_COMMA = r"\x20?,\x20?"
+#: Private characters that stand where a comma or a figure parts spelled digits, ``EDGE`` next to an end of the run.
+EDGE, INNER = "\ue000", "\ue001"
 _OPEN, _CLOSE = r"\x20?[\[({<]\x20?", r"\x20?[\])}>]\x20?"
 DISGUISE = re.compile(
     rf"(?i:(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=[a-z0-9])\x20at\x20"
     rf"(?=[a-z0-9-]+(?:(?:\x20dot\x20|\.)[a-z0-9-]+)*?(?:\x20dot\x20|\.)(?:{ENDINGS})\b"
     rf"|(?!(?:{PROSE})\x20)[a-z0-9-]+(?:\.[a-z0-9-]+)*\x20dot\x20(?:[a-z0-9-]+(?:\x20dot\x20|\.))*?[a-z]{{2,}}\b))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=[a-z0-9])\x20dot\x20(?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:plus[\x20-])?{_DIGIT}(?:[\x20-]{_DIGIT}){{6,}}\b))"
+    rf"|(?P<digits>(?:(?<={_FIGURE})(?:{_COMMA}|[\x20-]))?\b(?:(?a:plus)[\x20-])?{_DIGIT}\b(?:(?:{_COMMA}|[\x20-]){_DIGIT}\b)*+"
+    rf"(?:(?:{_COMMA}|[\x20-])(?={_FIGURE}))?|\b(?a:plus)[\x20-](?={_FIGURE})))"
     rf"|(?P<letter>[{re.escape(''.join(LETTERS))}])")
 LETTER = re.compile(f"[{re.escape(''.join(LETTERS))}]")
 WRITTEN = re.compile(rf"[\[({{<]\x20?(?:at|dot|@|\.)\x20?[\])}}>]|\x20dot\x20|\x20at\x20[a-z0-9.-]+\.[a-z]"
-                     rf"|{_DIGIT}(?:[\x20-]{_DIGIT}){{6}}")
+                     rf"|\b{_DIGIT}[\x20,.()-]++(?:{_DIGIT}\b|[0-9])|(?:[0-9][\x20,.()-]++|\+){_DIGIT}\b|\bplus[\x20-][0-9]")
 
 
 def may_hide(text: str) -> bool:
@@ -88,8 +93,8 @@ def identifiers(text: str) -> list[Span]:
 def normalise(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and the places where its pieces start in it and in the source.
 
-    Replaced pieces stand on their own; between them characters correspond one to one. The lists end
-    with both lengths.
+    Spelled digits are joined, with ``EDGE`` or ``INNER`` where a comma or a figure parts them. Replaced
+    pieces stand on their own; between them characters correspond one to one. The lists end with both lengths.
     """
     parts, here, there, size, at = [], [], [], 0, 0
 
@@ -104,8 +109,15 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     for match in DISGUISE.finditer(text):
         add(text[at:match.start()], at)
         if match["digits"]:
-            for word in re.finditer("[A-Za-z]+", match[0]):
-                add("+" if word[0].lower() == "plus" else DIGITS[word[0].lower()], match.start() + word.start())
+            words = list(re.finditer("[A-Za-z]+|[^A-Za-z]+", match[0]))
+            for i, word in enumerate(words):
+                piece, source = word[0].lower(), match.start() + word.start()
+                if piece.isalpha():
+                    add("+" if piece == "plus" else DIGITS[piece], source)
+                elif "," in piece and len(words) == 2:
+                    add(",", source)
+                elif "," in piece or i in (0, len(words) - 1) and words[i - 1][0].lower() != "plus":
+                    add(EDGE if i < 2 or i > len(words) - 3 else INNER, source)
         else:
             add("@" if match["at"] else "." if match["dot"] else LETTERS[match[0]], match.start())
         at = match.end()
@@ -114,10 +126,20 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised(text: str) -> list[Span]:
-    """Identifiers that show only once disguises are removed, as spans of the source."""
+    """Identifiers that show only once disguises are removed, as spans of the source.
+
+    Where commas or figures stand next to spelled digits, a number may go on (``four one one one, one one``)
+    or end (``and one one, one of them``). So such texts are read joined, parted at the ends, and parted everywhere.
+    """
     if not may_hide(text):
         return []
     plain, here, there = normalise(text)
+    copies = dict.fromkeys(plain.replace(EDGE, a).replace(INNER, b) for a, b in ((" ", " "), (",", " "), (",", ",")))
+    return list(dict.fromkeys(x for copy in copies for x in source_spans(text, copy, here, there)))
+
+
+def source_spans(text: str, plain: str, here: list[int], there: list[int]) -> list[Span]:
+    """The identifiers of a normalised copy, as spans of the source."""
 
     def source(place: int) -> int:
         piece = bisect.bisect_right(here, place) - 1
