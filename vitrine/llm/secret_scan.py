@@ -2,8 +2,8 @@
 
 Three fixed patterns find assignments, access keys and long hexadecimal
 strings. A small character-level convolutional network then reads every other
-long token that holds a digit, with the text around it, and adds those that look
-like secrets. It runs in NumPy inside the tasks. A key may end a long path, so long
+long token, with the text around it, and adds those that look like secrets. It
+runs in NumPy inside the tasks. A key may end a long path, so long
 tokens are read in overlapping windows up to their ends; the highest score counts.
 
 The network is trained on labelled findings. A held-out part of them calibrates
@@ -31,14 +31,43 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "secret")
 
 CONTEXT, INSIDE, WIDTH, FILTERS = 24, 48, 5, 24
 SIGNS = 129
 MIN_RECALL = 0.98
-N_LABELLED = 4000
+N_LABELLED = 8000
+#: Parts of ordinary words in a few languages; long harmless tokens are made of them.
+WORD_PARTS = """
+able about access account action active after agent align allow analy answer array assert attach auto back band bar base
+beat begin berg betrieb bild binary block board body book bound branch break bring buffer build burg button call cancel
+care case cess change channel char check child city class clean client close code collect color com comment common
+communi compare complete con config connect content context contra control convert copy count create current custom data
+date debug decode default define delete depart depend der des dev dialog direct dis display distri docu down draw drive
+echo edit elec element empty encode end engine enter entry equal error escape event every exact except exchange execute
+exist expand export express extend extra fact fail feature field file filter find first fix flag flow fold follow font
+force form found frame free friend from function general generate gesell get global govern grand graph group guide haft
+hand handle hard hash head health heit help high history home hook house hyper icon ident image import in index info init
+input inside insert install inter internal isch item job join jour keep keit kenn key kind know label lang large last
+layout lead learn left legal length letter level lib lich light like limit line link list load local lock log long look
+machine mail main make manage map mark market match matter max member memory ment menu merge message meta method micro
+mode model module monitor mount move multi music name nation native ness net network new next night node note number
+object off offset ologi open operat option order organi other out output over owner pack page pair panel para parent
+parse part pass patch path pattern pay people per perform person phone photo place plan play plugin point policy port
+position power pre prefix present press print private pro process product profile program project property protocol
+public pull push query queue quick quiet random range rate raw read real record recht reduce refer region register
+release remote remove rend replace report request require reset resource response rest result return right role room root
+round route rule run safe sample save scan schaft schema school science scope screen script search second section select
+self send sense serial server service session set setting shape share sheet shell short show side sign simple single size
+sleep small social socket sort source space special split stack stage stand start state station status step stop storage
+store stream street string struct style sub submit success suffix summer super support switch symbol sync system table
+tag target task team temp template term test text theme thing think thread through time tion title toggle tool top total
+touch track trade train trans travel tree trigger type ultra under ung uni unit unter up update upload url use user util
+valid value var vector ver version video view visible visit voll wait walk warn watch water web week weight wert while
+white width wind window wirt with word work world wrap write year young zahl zeit zero zone zug
+""".split()
 
 
 def base_secrets(text: str) -> list[Span]:
@@ -99,7 +128,8 @@ def labelled_findings(n: int = N_LABELLED, seed: int = 11) -> list[tuple[str, in
     rng = random.Random(seed)
     pick = lambda chars, k: "".join(rng.choices(chars, k=k))
     lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-    word = lambda: pick(lower, rng.randint(2, 9))
+    word = lambda: "".join(rng.choices(WORD_PARTS, k=rng.choice([1, 1, 2])))
+    cased = lambda: rng.choice([str.lower, str.upper, str.title])
     words = lambda k, by: by.join(word() for _ in range(k))
     secrets = [
         lambda: pick(lower + upper + digits, rng.randint(20, 48)),
@@ -108,6 +138,9 @@ def labelled_findings(n: int = N_LABELLED, seed: int = 11) -> list[tuple[str, in
         lambda: f"{pick(lower, 2)}{rng.choice('_-')}{pick(lower, 4)}_{pick(lower + upper + digits, 24)}",
         lambda: pick("0123456789ABCDEF", rng.choice([24, 32, 40, 64])),
         lambda: pick(upper + digits, rng.randint(18, 32)),
+        lambda: pick(lower + upper + digits, rng.randint(16, 20)),
+        lambda: pick(lower + upper, rng.randint(16, 48)),
+        lambda: pick(rng.choice([lower, upper]), rng.randint(20, 48)),
     ]
     harmless = [
         lambda: f"{words(rng.randint(2, 5), rng.choice('-_/'))}{rng.choice('-_/')}{rng.randint(1, 2030)}",
@@ -116,6 +149,10 @@ def labelled_findings(n: int = N_LABELLED, seed: int = 11) -> list[tuple[str, in
         lambda: "-".join(pick(digits, 4) for _ in range(4)),
         lambda: f"{word()}{rng.randint(1, 99)}/{words(3, '/')}",
         lambda: words(3, "") + str(rng.randint(1, 999)),
+        lambda: cased()("".join(rng.choices(WORD_PARTS, k=rng.randint(3, 7)))),
+        lambda: word() + "".join(word().title() for _ in range(rng.randint(2, 5))),
+        lambda: rng.choice("-_/").join(map(cased(), (word() for _ in range(rng.randint(3, 7))))),
+        lambda: pick("-=_/+", 1) * rng.randint(16, 80),
         lambda: "=" * rng.randint(8, 20) + str(rng.randint(1, 99)) + "=" * rng.randint(8, 20),
     ]
     leads = ["", " ", "key: ", "auth=", "bearer ", "credentials ", "see ", "at ", "id ", '"', "file ", "https://", "("]
@@ -125,7 +162,7 @@ def labelled_findings(n: int = N_LABELLED, seed: int = 11) -> list[tuple[str, in
         path = words(rng.randint(1, 14), "/") + "/" if rng.random() < 0.3 else ""
         token = path + part + ("/" + words(rng.randint(1, 5), "/") if rng.random() < 0.1 else "")
         before = words(rng.randint(0, 6), " ") + " " + rng.choice(leads)
-        if re.search("[0-9]", token) and len(token) >= 16:
+        if len(token) >= 16:
             start, end = rng.choice(windows(len(before), len(before) + len(token)))
             at = len(before) + len(path)
             held = max(0, min(end, at + len(part)) - max(start, at))
