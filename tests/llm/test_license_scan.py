@@ -36,3 +36,17 @@ def test_equals_every_pair_compared(spark):
     got = {(r.doc_id, r.license): r.containment for r in find_licenses(rows, known).collect()}
     assert len(want) > 40 and got == want
     assert find_licenses(rows.limit(0), known).collect() == [] and find_licenses(rows, known.limit(0)).collect() == []
+
+
+def test_short_templates_with_a_changed_end(spark):
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    templates = [words(11) for _ in range(300)]
+    docs = []
+    for i, template in enumerate(templates):
+        for before in range(4):
+            part = template[:-1] + words(1) if i % 2 else words(1) + template[1:]
+            docs.append((4 * i + before, " ".join(words(before + 4) + part + words(9))))
+    known = spark.createDataFrame([(str(i), " ".join(t)) for i, t in enumerate(templates)], "license string, text string")
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), known).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, str(i // 4)) for i, _ in docs}

@@ -7,10 +7,10 @@ values retrieve templates; exact shingle containment verifies them.
 A window has to fit the template. Notices of a few words are looked up by
 windows of one shingle, so a document that holds a notice always meets it. Longer
 templates use windows of ``WIDTH`` shingles, which step by ``WIDTH`` in documents
-and by one in templates. An unchanged copy thus shares a whole window with its
-template and is always found. In a window with one changed word at its edge, three
-of five shingles agree, and ``HASHES`` values then miss with a chance of
-``0.4 ** HASHES``, below half a percent.
+and by one in templates. An unchanged copy, or one with its first or last word
+changed, thus shares a whole window with its template and is always found. Copies
+with more changes may share only parts of windows. If three of five shingles agree,
+``HASHES`` values miss with a chance below half a percent.
 
 Everything runs as DataFrame expressions.
 """
@@ -27,8 +27,9 @@ from vitrine.llm.text_columns import ascii_lower, shingles_of
 PERCENT = 80
 WIDTH = 4
 HASHES = 6
-#: Templates from this many shingles up hold a whole document window wherever it starts.
-LONG = 2 * WIDTH - 1
+#: Templates from this many shingles up hold a whole document window wherever it starts, even without their first
+#: or last shingle.
+LONG = 2 * WIDTH
 
 #: Notices and opening paragraphs as their licenses ask authors to quote them: (license, text).
 TEMPLATES = [
@@ -70,9 +71,10 @@ def with_runs(rows: DataFrame, *keep: str) -> DataFrame:
 def window_values(runs: Column, step: int) -> Column:
     """The MinHash values of each window of ``WIDTH`` runs.
 
-    ``x ^ salt`` orders the hashes anew for each salt; the value is the hash that comes first.
+    ``x ^ salt`` orders the hashes anew for each salt; the value is the hash that comes first. The salts
+    differ in their top bits, which decide the order.
     """
-    salts = [(k * 2 + 1 << 60) // HASHES % (1 << 63) for k in range(HASHES)]
+    salts = [(k * 2 + 1 << 63) // HASHES - (1 << 63) for k in range(HASHES)]
     starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)), F.lit(step)), lambda i: i <= F.size(runs))
 
     def values(start: Column) -> Column:
