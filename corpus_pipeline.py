@@ -8,6 +8,7 @@ of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contained_items
 from vitrine.llm.ngram_join import ngram_components
@@ -23,9 +24,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-copy component; rows with equal doc_id stay or go together."""
-    copies = ngram_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return join_few(docs, Scratch(spark, "near-copies").save("ids", copies), "doc_id", how="left_anti").select(*docs.columns)
+    """The document with the smallest doc_id of each near-copy component, once if its row is repeated."""
+    found = ngram_components(docs).groupBy("doc_id").agg(
+        F.max(F.expr("doc_id <> component_id")).alias("is_copy"), F.count("*").alias("n")).where("is_copy OR n > 1")
+    found = Scratch(spark, "near-copies").save("ids", found)
+    kept = join_few(docs, found.select("doc_id"), "doc_id", how="left_anti").select(*docs.columns)
+    repeated = found.where("NOT is_copy").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(join_few(docs, repeated, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,14 @@ def test_stages_pass_documents_on(spark, small_dir):
         assert stage(spark, docs.limit(0), small_dir).count() == 0, name
 
 
+def test_repeated_rows_stay_once(spark, small_dir):
+    texts = {1: "one text of some words that is there twice", 2: "another text with words of its own", 5: None}
+    texts[3] = texts[1]
+    docs = spark.createDataFrame([(i, texts[i]) for i in (1, 1, 2, 3, 3, 5, 5, 5)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(i, texts[i]) for i in (1, 2, 5)]
+
+
 def test_run(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     encoded = corpus_pipeline.run(spark, small_dir)
