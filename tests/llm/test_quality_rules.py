@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from vitrine.llm.quality_rules import content_lines, fit_line_model, judge_documents, quality_rules
+from vitrine.llm.quality_rules import content_lines, fit_line_model, judge_documents, line_sample, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,3 +54,10 @@ def test_agrees_with_labels(spark, data_root):
     good = [r.kept for r in rows if r.quality == 1]
     poor = [r.kept for r in rows if r.quality == 0]
     assert sum(good) >= 0.98 * len(good) and sum(poor) <= 0.1 * len(poor)
+
+
+def test_long_texts_lend_a_bounded_number_of_lines():
+    starts = np.array([0, 3, 3, 103, 105])
+    rows, kept = line_sample(np.arange(105.0)[:, None], starts, most=10)
+    assert kept.tolist() == [0, 3, 3, 13, 15]
+    assert (np.diff(rows[3:13, 0]) == 1).all() and 3 <= rows[3, 0] <= 93 and rows[13:, 0].tolist() == [103, 104]

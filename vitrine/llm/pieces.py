@@ -32,6 +32,8 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 MARKED_WORD = re.compile(" +[^ ]*")
 MAX_KNOWN = 200_000
+MAX_KNOWN_LETTERS = 40
+TEXT_BYTES = 2_000_000
 
 
 @dataclass
@@ -138,10 +140,12 @@ class WordEncoder:
         if len(self.known) >= MAX_KNOWN:
             self.known.clear()
         new = sorted(w for w in words if w not in self.known)
-        for word, pieces in zip(new, self.search(new)):
-            self.known[word] = [i for p in reversed(pieces)
-                                for i in ((ids[p],) if p in ids else [byte_ids[b] for b in p.encode()])]
-        return [self.known[w] for w in words]
+        found = {word: [i for p in reversed(pieces) for i in ((ids[p],) if p in ids else [byte_ids[b] for b in p.encode()])]
+                 for word, pieces in zip(new, self.search(new))}
+        ids_of = [found[w] if w in found else self.known[w] for w in words]
+        # Long words hardly recur, and texts without spaces would fill the memory.
+        self.known.update((w, i) for w, i in found.items() if len(w) <= MAX_KNOWN_LETTERS)
+        return ids_of
 
 
 @functools.lru_cache(2)
@@ -188,7 +192,7 @@ def encode_texts(docs: DataFrame, model_file: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(model_file)
-        for batch in slices(batches):
+        for batch in slices(batches, max_chars=TEXT_BYTES):
             texts = batch.column("text").cast(pa.string())
             ids = encode_batch(texts, encoder)
             same = pc.fill_null(pc.equal(decode_batch(ids, encoder.vocabulary), texts), True)

@@ -13,6 +13,7 @@ which of their lines are boilerplate.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,9 @@ MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
 SAMPLE_PER_LABEL = 1000
 TRAINING_LINES = 40
+MAX_SAMPLE_LINES = 2000
+# Text judged at once; temporary arrays take some forty times as much.
+TEXT_BYTES = 1_000_000
 FEATURES = 6
 COLUMNS = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, content_share double")
@@ -147,10 +151,20 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     picked = labels.join(F.broadcast(share), "quality").where(
         F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) * F.col("count") < 2e6 * per_label)
     picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    picked = picked.select("doc_id", "quality").dropDuplicates(["doc_id"])
+    # A document labelled both ways counts as poor.
+    picked = picked.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
+def line_sample(rows: np.ndarray, starts: np.ndarray, most: int = MAX_SAMPLE_LINES) -> tuple[np.ndarray, np.ndarray]:
+    """``most`` lines in a row from somewhere in each longer text, and all lines of the others."""
+    lengths = np.diff(starts)
+    kept = np.minimum(lengths, most)
+    first = starts[:-1] + np.array([zlib.crc32(n.tobytes()) for n in lengths], np.int64) % (lengths - kept + 1)
+    ends = np.cumsum(kept)
+    return rows[np.arange(kept.sum()) + np.repeat(first - (ends - kept), kept)], np.concatenate([[0], ends])
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
     """The line model learnt from the labelled sample; None unless it has both labels.
 
@@ -158,8 +172,9 @@ def fit_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
     """
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_chars=TEXT_BYTES):
             rows, starts, _ = line_features(batch.column("text"))
+            rows, starts = line_sample(rows, starts)
             flat = pa.ListArray.from_arrays(pa.array(starts * FEATURES, pa.int32()), pa.array(rows.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.int32()), flat], ["quality", "rows"])
 
@@ -210,13 +225,13 @@ def judge_documents(docs: DataFrame, model: LineModel | None, min_share: float =
     words and fails.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: (judge_batch(b, model, min_share) for b in slices(batches)), COLUMNS)
+        lambda batches: (judge_batch(b, model, min_share) for b in slices(batches, max_chars=TEXT_BYTES)), COLUMNS)
 
 
 def keep_good(docs: DataFrame, model: LineModel | None, min_share: float = MIN_CONTENT_SHARE) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
     return docs.mapInArrow(
-        lambda batches: (b.filter(judge_batch(b, model, min_share).column("kept")) for b in slices(batches)), docs.schema)
+        lambda batches: (b.filter(judge_batch(b, model, min_share).column("kept")) for b in slices(batches, max_chars=TEXT_BYTES)), docs.schema)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.spans import Span, add_findings, covered, free_of, summary
+from vitrine.llm.spans import Span, add_findings, covered, joined, parts_outside, summary
 from vitrine.llm.text_arrays import slices
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+MIN_CANDIDATE = 16
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}")
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "secret")
 
@@ -206,11 +207,16 @@ def train_secret_model(findings: list[tuple[str, int, int, int]], min_recall: fl
 
 
 def find_secrets(texts: list[str], model: SecretModel) -> list[tuple[list[Span], list[Span]]]:
-    """For each text the findings of the patterns, and those that the network adds elsewhere."""
+    """For each text the findings of the patterns, and those that the network adds elsewhere.
+
+    Where a pattern's finding is part of a longer token, the network reads what is left of the token on either side.
+    """
     base = [base_secrets(t) for t in texts]
     more: list[list[Span]] = [[] for _ in texts]
-    parts = [(i, x, window) for i, t in enumerate(texts)
-             for x in free_of([("secret", *m.span()) for m in CANDIDATE.finditer(t)], base[i]) for window in windows(*x[1:])]
+    taken = [joined(spans) for spans in base]
+    parts = [(i, ("secret", *part), window) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)
+             for part in parts_outside(*m.span(), taken[i]) if part[1] - part[0] >= MIN_CANDIDATE
+             for window in windows(*part)]
     for at in range(0, len(parts), 4096):
         part = parts[at:at + 4096]
         scores = model.scores(np.stack([window_codes(texts[i], *window) for i, _, window in part]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -15,13 +16,37 @@ SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 _ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
 
 
+def joined(spans: Iterable[Span]) -> list[tuple[int, int]]:
+    """The stretches of text that ``spans`` cover, in order and apart."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e in spans):
+        if stretches and start < stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(end, stretches[-1][1]))
+        else:
+            stretches.append((start, end))
+    return stretches
+
+
+def parts_outside(start: int, end: int, stretches: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that none of the ``joined`` stretches covers."""
+    for at in range(bisect_right(stretches, start, key=lambda x: x[1]), len(stretches)):
+        low, high = stretches[at]
+        if low >= end:
+            break
+        if low > start:
+            yield start, low
+        start = high
+    if start < end:
+        yield start, end
+
+
 def free_of(spans: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """The ``spans`` that overlap none of ``taken`` nor an earlier one of their own."""
-    kept, used = [], sorted((s, e) for _, s, e in taken)
+    kept, stretches, free_from = [], joined(taken), 0
     for kind, start, end in sorted(spans, key=lambda x: (x[1], -x[2])):
-        if all(end <= s or e <= start for s, e in used):
+        if start >= free_from and next(parts_outside(start, end, stretches), None) == (start, end):
             kept.append((kind, start, end))
-            used.append((start, end))
+            free_from = end
     return kept
 
 
