@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,8 @@ from vitrine.llm.text_arrays import slices
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 MARKED_WORD = re.compile(" +[^ ]*")
-MAX_KNOWN = 200_000
+MAX_KNOWN = 60_000
+MAX_PAIRS = 200_000
 MAX_KNOWN_LETTERS = 40
 TEXT_BYTES = 2_000_000
 
@@ -96,10 +98,10 @@ class WordEncoder:
         self.endings = {piece[i:]: False for piece in vocabulary.ids for i in range(len(piece))}
         self.endings |= dict.fromkeys(vocabulary.ids, True)
         self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def may_follow(self, left: str, right: str) -> bool:
-        if len(self.follows) >= MAX_KNOWN:
+        if len(self.follows) >= MAX_PAIRS:
             self.follows.clear()
         fits = stay_apart(left, right, self.vocabulary.scores)
         self.follows[left, right] = fits
@@ -134,13 +136,14 @@ class WordEncoder:
                 at -= len(last[at])
             yield pieces
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word."""
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit numbers in a row."""
         ids, byte_ids = self.vocabulary.ids, self.vocabulary.byte_ids
         if len(self.known) >= MAX_KNOWN:
             self.known.clear()
         new = sorted(w for w in words if w not in self.known)
-        found = {word: [i for p in reversed(pieces) for i in ((ids[p],) if p in ids else [byte_ids[b] for b in p.encode()])]
+        found = {word: array("i", [i for p in reversed(pieces)
+                                   for i in ((ids[p],) if p in ids else [byte_ids[b] for b in p.encode()])]).tobytes()
                  for word, pieces in zip(new, self.search(new))}
         ids_of = [found[w] if w in found else self.known[w] for w in words]
         # Long words hardly recur, and texts without spaces would fill the memory.
@@ -163,8 +166,8 @@ def encode_batch(texts: pa.Array, encoder: WordEncoder) -> pa.Array:
         ends.append(len(chunks))
     coded = pa.array(chunks, pa.string()).dictionary_encode()
     by_word = encoder.encode(coded.dictionary.to_pylist())
-    lengths = np.fromiter(map(len, by_word), np.int64, len(by_word))
-    flat = np.fromiter((i for x in by_word for i in x), np.int32, int(lengths.sum()))
+    lengths = np.fromiter(map(len, by_word), np.int64, len(by_word)) // 4
+    flat = np.frombuffer(b"".join(by_word), np.int32)
     codes = coded.indices.to_numpy()
     starts = (np.cumsum(lengths) - lengths)[codes]
     sizes = lengths[codes]
