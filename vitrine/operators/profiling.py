@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from vitrine.functions.columns import EVENT_WEIGHTS, epoch_ms_to_date, week_start
 from vitrine.functions.frames import small_frame
 from vitrine.functions.quantiles import DEFAULT_SMALL_LIMIT, exact_percentiles
+from vitrine.session import work_dir
+from vitrine.sources.stage import read_stage, write_stage
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -122,9 +124,10 @@ def daily_event_counts(events: DataFrame, ts_col: str = "timestamp") -> DataFram
 
 def event_type_share(events: DataFrame, event_col: str = "event") -> DataFrame:
     """Count and percentage (2 decimals, half to even) of each exact non-NULL event text."""
-    present = events.where(F.col(event_col).isNotNull())
-    counts = present.groupBy(event_col).agg(F.count(F.lit(1)).alias("events"))
-    total = present.count()
+    spark, path = events.sparkSession, work_dir(events.sparkSession, "event-types")
+    write_stage(events.where(F.col(event_col).isNotNull()).groupBy(event_col).agg(F.count(F.lit(1)).alias("events")), path)
+    counts = read_stage(spark, path)
+    total = counts.agg(F.sum("events")).first()[0]
     pct = (F.bround(F.lit(100.0) * F.col("events") / F.lit(float(total)), 2) if total
            else F.lit(None).cast("double"))
     return counts.select(F.col(event_col).alias("event"), "events", pct.alias("percent"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.columns import EVENT_WEIGHTS, epoch_ms_to_date, epoch_ms_to_timestamp
 from vitrine.operators import profiling as prof
 from vitrine.operators import tracking as trk
+from vitrine.operators.core_numbers import core_numbers
 from vitrine.operators.encoding import build_id_maps, decode_ids, reindex_ids
 from vitrine.operators.kcore import RoundStore, kcore_filter, min_degree_filter
 from vitrine.operators.models import MeanBaseline, normal_vectors
@@ -65,9 +66,10 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary statistics of every numeric column of the distinct events."""
-    ev = distinct_events(spark, tables_dir)
-    return prof.describe_numeric(ev, ["log_offset", "timestamp", "visitorid", "itemid", "transactionid"])
+    """Summary statistics of every numeric column of the distinct events, which are written once for all passes."""
+    columns, path = ["log_offset", "timestamp", "visitorid", "itemid", "transactionid"], work_dir(spark, "describe-numeric")
+    write_stage(distinct_events(spark, tables_dir, columns), path)
+    return prof.describe_numeric(read_stage(spark, path), columns)
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +103,8 @@ def item_degree_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_visitors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = distinct_events(spark, tables_dir, ["log_offset", "timestamp", "visitorid"])
-    return prof.approx_distinct_daily(ev)
+    """Estimated visitors per day; copies of an event change no distinct count, so they stay."""
+    return prof.approx_distinct_daily(read_raw_log(spark, tables_dir).select("timestamp", "visitorid"))
 
 
 def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +192,11 @@ def top_items_after_kcore(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return top.select("rank", "item_id", "interactions")
 
 
+def core_numbers_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The largest k whose k-core holds each user and item of the weighted events, so that any pruning level is a filter."""
+    return core_numbers(weighted_events(spark, tables_dir), _out(spark, out_dir, "core_numbers"))
+
+
 def kcore_size_by_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = tuple(range(1, 11)),
                     parallelism: int = 4) -> DataFrame:
     """Size and round count of the k-core for each k, the cores computed concurrently."""

@@ -305,3 +305,29 @@ SELECT CAST(date_trunc('week', epoch_ms(timestamp)) AS DATE) AS week_start, coun
        avg(CAST(new_user OR new_item AS DOUBLE)) AS unscorable_share
 FROM events GROUP BY week_start
 """
+
+# Known events with a time, a visitor and an item, each once.
+_WHOLE_EVENTS = """whole AS (SELECT DISTINCT log_offset, timestamp, visitorid, event, itemid FROM raw_events
+    WHERE event IN ('view', 'addtocart', 'transaction') AND timestamp IS NOT NULL AND visitorid IS NOT NULL AND itemid IS NOT NULL)"""
+
+PATH_FUNNEL_SQL = f"""
+WITH {_WHOLE_EVENTS},
+carted AS (SELECT DISTINCT c.* FROM whole v JOIN whole c USING (visitorid, itemid)
+    WHERE v.event = 'view' AND c.event = 'addtocart' AND (c.timestamp, c.log_offset) > (v.timestamp, v.log_offset)),
+bought AS (SELECT DISTINCT b.visitorid, b.itemid FROM carted c JOIN whole b USING (visitorid, itemid)
+    WHERE b.event = 'transaction' AND (b.timestamp, b.log_offset) > (c.timestamp, c.log_offset)),
+reached AS (SELECT 1 AS step, 'view' AS event, visitorid, itemid FROM whole WHERE event = 'view' UNION
+    SELECT 2, 'addtocart', visitorid, itemid FROM carted UNION SELECT 3, 'transaction', visitorid, itemid FROM bought),
+steps AS (SELECT * FROM (VALUES (1, 'view'), (2, 'addtocart'), (3, 'transaction')) t(step, event)),
+counts AS (SELECT step, s.event, count(itemid) AS pairs, count(DISTINCT visitorid) AS visitors
+    FROM steps s LEFT JOIN reached r USING (step) GROUP BY ALL)
+SELECT step, event, pairs, visitors, pairs::DOUBLE / nullif(lag(pairs) OVER (ORDER BY step), 0) AS conversion FROM counts
+"""
+
+NEXT_ITEMS_SQL = f"""
+WITH {_WHOLE_EVENTS},
+moves AS (SELECT itemid, lead(itemid) OVER (PARTITION BY visitorid ORDER BY timestamp, log_offset) AS next_itemid FROM whole),
+counts AS (SELECT itemid, next_itemid, count(*) AS moves FROM moves WHERE itemid <> next_itemid GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY itemid ORDER BY moves DESC, next_itemid) AS rank FROM counts)
+SELECT itemid, rank, next_itemid, moves FROM ranked WHERE rank <= 10
+"""
