@@ -33,6 +33,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(start + 1, int(np.searchsorted(ends, before + max_chars, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    # The Python worker lives on after its task; what the task no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
