@@ -422,3 +422,13 @@ def stream_visitor_degree_upsert(spark: SparkSession, tables_dir: str, out_dir:
         return small_frame(spark, [], "visitorid bigint, interactions bigint, rating_sum double, "
                                       "last_event_ms bigint")
     return cur.select("visitorid", F.col("interactions").cast("long"), "rating_sum", "last_event_ms")
+
+
+def stream_visitor_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the log into a table of visitor sessions (pauses of at most 30 minutes) and read it back."""
+    from vitrine.streaming.click_stream import log_files
+    from vitrine.streaming.sessions import SessionTable, stream_sessions
+    base = _out(spark, out_dir, "stream_sessions")
+    folder, file_name = log_files(spark, tables_dir)
+    stream_sessions(spark, folder, f"{base}/sessions", f"{base}/_checkpoint", file_glob=file_name)
+    return SessionTable(spark, f"{base}/sessions").current()

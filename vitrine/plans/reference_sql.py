@@ -331,3 +331,18 @@ counts AS (SELECT itemid, next_itemid, count(*) AS moves FROM moves WHERE itemid
 ranked AS (SELECT *, row_number() OVER (PARTITION BY itemid ORDER BY moves DESC, next_itemid) AS rank FROM counts)
 SELECT itemid, rank, next_itemid, moves FROM ranked WHERE rank <= 10
 """
+
+STREAM_VISITOR_SESSIONS_SQL = """
+WITH distinct_events AS (
+  SELECT DISTINCT log_offset, visitorid, "timestamp" AS ms, event FROM raw_events
+  WHERE visitorid IS NOT NULL AND "timestamp" IS NOT NULL
+), paused AS (
+  SELECT *, coalesce(ms - lag(ms) OVER (PARTITION BY visitorid ORDER BY ms, log_offset) > 1800000, true) AS begins
+  FROM distinct_events
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY visitorid ORDER BY ms, log_offset) AS session FROM paused
+)
+SELECT visitorid, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS events,
+       count(*) FILTER (event = 'transaction') AS transactions
+FROM numbered GROUP BY visitorid, session
+"""
