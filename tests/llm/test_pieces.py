@@ -2,11 +2,13 @@
 
 import os
 import random
+import struct
 
 import pyarrow as pa
 import pytest
 
-from vitrine.llm.pieces import MODEL_FILE, decode_batch, decode_texts, default_model, encode_batch, encode_texts, encoder_for
+from vitrine.llm.pieces import MODEL_FILE, decode_batch, decode_texts, default_model, encode_batch, encode_texts, encoder_for, \
+    read_vocabulary
 
 TEXTS = [None, "", " ", "  a  b\n\tc ", "x" * 3000, "é ñandú 漢字かな 🎉 \u0000 　z", "1234 5,678.9 --- ==",
          "The  quick   brown    fox      jumps          over " + " " * 45 + "dogs", "\n\n\n    def f(x):\n        return x"]
@@ -17,6 +19,13 @@ def model():
     return default_model()
 
 
+def test_refuses_a_model_with_probabilities(model):
+    score = lambda x: b"\x15" + struct.pack("<f", x)
+    assert score(-500) in model
+    with pytest.raises(ValueError, match="byte-pair"):
+        read_vocabulary(model.replace(score(-500), score(-500.25), 1))
+
+
 def library_ids(texts):
     import sentencepiece
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))

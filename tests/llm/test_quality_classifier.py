@@ -30,6 +30,18 @@ def test_odd_rows(spark):
     assert fit_quality_classifier(docs.limit(0)) is None and classify_quality(docs.limit(0), None).collect() == []
 
 
+def test_an_id_on_many_rows_gives_one_text_to_the_sample(spark):
+    from vitrine.llm import quality_classifier as module
+    docs = spark.range(3000).selectExpr("IF(id < 2900, 7, id) doc_id", "concat('some plain words ', id) text")
+    seen = []
+    original, module.train_scorer = module.train_scorer, lambda features, good: seen.append(len(good))
+    try:
+        fit_quality_classifier(docs, sample=3000)
+    finally:
+        module.train_scorer = original
+    assert seen == [101]
+
+
 def test_agrees_with_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = quality_classifier(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()

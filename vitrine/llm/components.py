@@ -34,5 +34,7 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str = "compon
         if now == mark:
             break
         mark = now
+    else:
+        raise RuntimeError("the components of the links were not complete after 199 steps")
     found = stars.select("id", F.col("low").alias("component"))
     return found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())

@@ -52,7 +52,10 @@ class Vocabulary:
 
 
 def read_vocabulary(model_file: bytes) -> Vocabulary:
-    """Read a byte-pair SentencePiece model that adds a leading space, keeps white space and falls back to bytes."""
+    """Read a byte-pair SentencePiece model that adds a leading space, keeps white space and falls back to bytes.
+
+    Such a model ranks its pieces with whole numbers. One with probabilities encodes by another rule and is refused.
+    """
     model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
     surface, ids, scores, byte_ids = [], {}, {}, [0] * 256
     for i in range(model.get_piece_size()):
@@ -65,6 +68,8 @@ def read_vocabulary(model_file: bytes) -> Vocabulary:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             surface.append(piece.encode())
+    if any(not score.is_integer() for score in scores.values()):
+        raise ValueError("the pieces have probabilities: this is not a byte-pair model")
     return Vocabulary(surface, ids, scores, byte_ids)
 
 

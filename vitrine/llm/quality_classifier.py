@@ -138,7 +138,9 @@ def fit_quality_classifier(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray
                                              ["features", "good"])
 
     pick = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(3)), F.lit(1 << 30)) < int((1 << 30) * min(1, sample / counts.sum()))
-    rows = docs.where(pick).select("text").mapInArrow(label, "features binary, good double").collect()
+    # One text stands for each id, so that an id on many rows adds no more to the sample than another.
+    picked = docs.where(pick).groupBy("doc_id").agg(F.min("text").alias("text"))
+    rows = picked.select("text").mapInArrow(label, "features binary, good double").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r.good, r.features))
