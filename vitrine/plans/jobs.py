@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import EVENT_WEIGHTS, epoch_ms_to_date, epoch_ms_to_timestamp
+from vitrine.functions.columns import EVENT_WEIGHTS, epoch_ms_to_date, epoch_ms_to_timestamp, known_event
 from vitrine.operators import profiling as prof
 from vitrine.operators import tracking as trk
 from vitrine.operators.core_numbers import core_numbers
@@ -25,7 +25,7 @@ from vitrine.operators.sampling import sample_users, train_test_split, validatio
 from vitrine.operators.weighting import binarize_rating, minmax_rating
 from vitrine.plans.common import distinct_events, tracker_table, weighted_events, weighted_kcore
 from vitrine.session import work_dir
-from vitrine.sources.raw_log import RAW_COLUMNS, dedupe_events, read_raw_log, validation_reasons
+from vitrine.sources.raw_log import RAW_COLUMNS, dedupe_events, read_events, read_raw_log, validation_reasons
 from vitrine.sources.stage import read_stage, write_json_lines, write_stage
 from vitrine.functions.frames import small_frame
 
@@ -47,9 +47,10 @@ def dedupe_raw_events(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def validate_raw_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """List unusable events with their first reason, and write them to a quarantine table."""
-    events = distinct_events(spark, tables_dir, ["log_offset", "visitorid", "event", "itemid"])
+    # Copies are equal and so get the same reason: only unusable events are shuffled to remove them.
+    unusable = dedupe_events(validation_reasons(read_raw_log(spark, tables_dir), list(EVENT_WEIGHTS)))
     path = f"{_out(spark, out_dir, 'validate_raw_events')}/quarantine"
-    write_stage(validation_reasons(events, list(EVENT_WEIGHTS)), path)
+    write_stage(unusable, path)
     return read_stage(spark, path)
 
 
@@ -121,8 +122,8 @@ def approx_matrix_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_event_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = distinct_events(spark, tables_dir, ["log_offset", "timestamp", "event"])
-    return prof.weekly_event_share(ev)
+    known = known_event("event", EVENT_WEIGHTS) & F.col("timestamp").isNotNull()
+    return prof.weekly_event_share(read_events(spark, tables_dir, ["log_offset", "timestamp", "event"], where=known))
 
 
 # ------------------------------------------------------- weighted interactions
