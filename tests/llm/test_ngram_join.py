@@ -3,6 +3,7 @@
 import random
 
 from vitrine.llm.ngram_join import ngram_components
+from vitrine.llm.scratch import join_spread
 
 
 def brute_force(rows):
@@ -52,3 +53,27 @@ def test_sets_on_both_sides_of_a_power_of_two_link(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[:66])), (3, " ".join(words[:50]))]
     found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, 66, 1), (2, 62, 1), (3, 46, 3)]
+
+
+def test_groups_of_one_prefix_and_hubs_equal_all_pairs(spark):
+    """Many sets of one size that differ in one shared place, beside sets that only some of them resemble."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    rows = []
+    for place in [59] * 25 + [0] * 10 + [30] * 10:
+        copy = list(words)
+        copy[place] = f"x{rng.randrange(10**6)}"
+        rows.append((len(rows), " ".join(copy)))
+    for kept in (20, 45, 50, 55):
+        rows.append((len(rows), " ".join(words[:kept] + [f"y{kept}{i}" for i in range(60 - kept)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in ngram_components(docs).collect()) == brute_force(rows)
+
+
+def test_join_that_spreads_busy_keys_equals_a_plain_join(spark):
+    rows = spark.createDataFrame([(i, 1 if i % 3 else i) for i in range(3000)] + [(-1, None)], "x long, key long")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (6, "d")], "key long, y string")
+    for how in ("inner", "left"):
+        got = join_spread(rows, lookup, "key", how=how).select("x", "key", "y").collect()
+        want = rows.join(lookup, "key", how).select("x", "key", "y").collect()
+        assert sorted(map(str, got)) == sorted(map(str, want))

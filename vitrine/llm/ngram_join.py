@@ -8,13 +8,15 @@ the index:
 1. Count shingles over all documents in hashed buckets; frequent ones go last
    in the order, so that common passages stay out of the prefixes.
 2. Documents with the same prefix and set size form one group, indexed once.
-3. Groups that share a prefix shingle are candidates. They expand to their
-   distinct sets; bounds from sizes, positions and parities thin the pairs.
-4. The remaining pairs are compared by their full sets.
+3. Groups that share a prefix shingle are candidates. Bounds from sizes and
+   positions thin the pairs of groups.
+4. The remaining pairs of groups expand to pairs of distinct sets, which
+   parities thin further and a comparison of the full sets verifies.
 
 The result is the components of the links. A pair inside one component adds
 nothing, so lists of near copies are first linked through a few pivots; then
-all pairs between different components are compared.
+all pairs between different components are compared. Shingles, groups and
+pivots that many documents share are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.scratch import Scratch, join_few
+from vitrine.llm.scratch import Scratch, join_few, join_spread
 from vitrine.llm.text_arrays import distinct_in_text, shingle_hashes, slices, split_words, word_hashes
 
 PERCENT = 80
@@ -121,55 +123,85 @@ def describe_sets(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFram
         describe, "doc_id long, n long, key_a long, key_b long, prefix_key long, prefix array<long>, parity array<long>")
 
 
-def shared_prefix_lists(sets: DataFrame) -> DataFrame:
-    """``token, pos, id, n, shared``: the distinct sets (``id``, their smallest doc_id) that meet others at a prefix shingle.
+def group_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """``group, id, n, prefix_key, key_a, key_b``: the distinct sets (``id``, their smallest doc_id) and their groups.
 
-    ``shared`` counts the lists a set is in: the fewer words a near copy has of its own, the more. The large shuffle carries groups, not documents, and drops every shingle that only one group has.
+    A group has one size and one prefix; ``group`` is its smallest ``id``.
     """
     classes = sets.where("n > 0").groupBy("n", "prefix_key", "key_a", "key_b").agg(F.min("doc_id").alias("id"))
-    groups = sets.where("n > 0").groupBy("n", "prefix_key").agg(F.first("prefix").alias("prefix"))
-    postings = groups.select("n", "prefix_key", F.posexplode("prefix").alias("pos", "token"))
+    classes = scratch.save("classes", classes)
+    groups = classes.groupBy("n", "prefix_key").agg(F.min("id").alias("group"))
+    return join_spread(classes, groups, "n", "prefix_key")
+
+
+def shared_prefix_lists(sets: DataFrame) -> DataFrame:
+    """``token, pos, group, n, shared``: the groups that meet others at a prefix shingle.
+
+    ``shared`` counts the lists a group is in: the fewer words a near copy has of its own, the more. The
+    large shuffle drops every shingle that only one group has.
+    """
+    groups = sets.where("n > 0").groupBy("n", "prefix_key").agg(F.min("doc_id").alias("group"),
+                                                                F.first("prefix").alias("prefix"))
+    postings = groups.select("group", "n", F.posexplode("prefix").alias("pos", "token"))
     frequent = F.col("token") >= 1 << (64 - LEVEL_BITS)
-    salt = F.when(frequent, F.pmod("prefix_key", F.lit(256))).otherwise(0)
+    salt = F.when(frequent, F.pmod(F.xxhash64("group"), F.lit(256))).otherwise(0)
     met = F.count("*").over(Window.partitionBy("token", "salt"))
     postings = postings.withColumn("salt", salt).withColumn("met", met).where((F.col("met") > 1) | frequent)
-    across = postings.join(classes, ["n", "prefix_key"]).select("token", "pos", "id", "n")
-    crowded = classes.groupBy("n", "prefix_key").count().where("count > 1")
-    within = classes.join(crowded, ["n", "prefix_key"]).select(
-        F.col("prefix_key").alias("token"), F.lit(0).alias("pos"), "id", "n")
-    return across.unionByName(within).withColumn("shared", F.count("*").over(Window.partitionBy("id")))
+    return postings.select("token", "pos", "group", "n", F.count("*").over(Window.partitionBy("group")).alias("shared"))
 
 
 def _sizes_fit(percent: int) -> Column:
     return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
 
 
-def pivot_pairs(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each list member paired with a pivot of its list and size band, if their components differ.
+def group_parts(members: DataFrame, turn: int) -> DataFrame:
+    """Per group its size, its lowest and highest component, and one member ``rep`` that changes with each turn."""
+    rep = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "part", "n")
+    return members.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min(rep).alias("rep"))
+
+
+def pivot_pairs(lists: DataFrame, members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each member of a listed group paired with a pivot of its list and size band, if their components differ.
 
-    The first pivot is the set that shares most with others, which most near copies resemble. Later turns
-    draw sets at random, those that share much more often.
+    The first pivot is from the group that shares most with others, which most near copies resemble. Later
+    turns draw groups at random, those that share much more often. The members of one group also meet
+    one of themselves.
     """
-    lists = lists.withColumn("band", F.floor(4 * F.log2("n")))
-    drawn = F.pmod(F.xxhash64("id", F.pmod("token", F.lit(3)), F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
-    order = F.struct(-F.col("shared") * drawn, F.xxhash64("id"))
-    pivots = lists.groupBy("token", "band").agg(F.min(F.struct(order.alias("order"), "id", "n", "part")).alias("p"))
-    pairs = lists.join(pivots, ["token", "band"]).where("part <> p.part")
-    pairs = pairs.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("p.id").alias("b"),
-                         F.col("p.n").alias("n_b"))
-    return pairs.where(_sizes_fit(percent)).distinct()
-
-
-def remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that meet in a list and can still reach the similarity."""
-    split = lists.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    lists = lists.join(split.select("token"), "token", "left_semi")
-    a = lists.select("token", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "pos", "part")])
-    b = lists.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "pos", "part")])
+    parts = group_parts(members, turn)
+    lists = lists.join(parts, "group").withColumn("band", F.floor(4 * F.log2("n")))
+    drawn = F.pmod(F.xxhash64("group", F.pmod("token", F.lit(3)), F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
+    order = F.struct(-F.col("shared") * drawn, F.xxhash64("group"))
+    pivots = lists.groupBy("token", "band").agg(F.min(F.struct(order.alias("order"), "rep")).alias("p"))
+    pairs = join_spread(lists.select("token", "band", "group", "n", "low", "high"),
+                        pivots.select("token", "band", F.col("p.rep").alias("rep")), "token", "band",
+                        counted=lists.select("token", "band"))
+    pairs = pairs.where("low <> rep.part OR high <> rep.part").withColumn("n_a", F.col("n")).withColumn(
+        "n_b", F.col("rep.n")).where(_sizes_fit(percent)).select("group", "rep")
+    pairs = pairs.unionByName(parts.where("low <> high").select("group", "rep")).distinct()
+    pairs = join_spread(members.select("group", "id", "n", "part"), pairs, "group").where("part <> rep.part")
+    return pairs.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("rep.id").alias("b"),
+                        F.col("rep.n").alias("n_b"))
+
+
+def remaining_pairs(lists: DataFrame, members: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """All pairs of different components that meet in a list or group and can still reach the similarity."""
+    parts = group_parts(members, 0).drop("rep")
+    lists = lists.join(parts, "group")
+    split = lists.groupBy("token").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least <> most")
+    lists = scratch.save("split-lists", lists.join(split.select("token"), "token", "left_semi"))
+    a = lists.select("token", *[F.col(c).alias(f"{c}_a") for c in ("group", "n", "pos", "low", "high")])
+    b = lists.select("token", *[F.col(c).alias(f"{c}_b") for c in ("group", "n", "pos", "low", "high")])
     most = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
-    pairs = a.join(b, "token").where("id_a < id_b AND part_a <> part_b").where(_sizes_fit(percent)).where(
+    pairs = join_spread(a, b, "token").where("group_a < group_b").where(
+        "least(low_a, low_b) <> greatest(high_a, high_b)").where(_sizes_fit(percent)).where(
         most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-    return pairs.select(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").distinct()
+    within = parts.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
+    pairs = pairs.select("group_a", "group_b").unionByName(within).distinct()
+    a = members.select(F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
+    b = members.select(F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
+    half = scratch.save("half-expanded", join_spread(a, pairs, "group_a"))
+    return join_spread(half, b, "group_b").where("part_a <> part_b AND (group_a <> group_b OR a < b)").select(
+        "a", "n_a", "b", "n_b")
 
 
 def _bits_apart(a: Column, b: Column, percent: int) -> Column:
@@ -189,9 +221,11 @@ def _bits_apart(a: Column, b: Column, percent: int) -> Column:
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: np.ndarray, scratch: Scratch,
                   name: str, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
+    met = scratch.save(f"{name}-met", pairs.distinct())
     parities = sets.select("doc_id", "parity").dropDuplicates(["doc_id"])
-    pairs = pairs.join(parities.select(F.col("doc_id").alias("a"), F.col("parity").alias("parity_a")), "a")
-    pairs = pairs.join(parities.select(F.col("doc_id").alias("b"), F.col("parity").alias("parity_b")), "b")
+    pairs = join_spread(met, parities.select(F.col("doc_id").alias("a"), F.col("parity").alias("parity_a")), "a")
+    pairs = join_spread(pairs, parities.select(F.col("doc_id").alias("b"), F.col("parity").alias("parity_b")), "b",
+                        counted=met)
     apart = _bits_apart(F.col("parity_a"), F.col("parity_b"), percent)
     close = (F.col("n_a") + F.col("n_b")) * (100 - percent) >= apart * (100 + percent)
     pairs = scratch.save(f"{name}-pairs", pairs.where(close).select("a", "n_a", "b", "n_b"))
@@ -206,12 +240,12 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: np
     needed = scratch.save(f"{name}-ids", pairs.selectExpr("a doc_id").union(pairs.select("b")).distinct())
     texts = join_few(docs.select(F.col("doc_id").cast("long"), "text"), needed, "doc_id")
     whole = scratch.save(f"{name}-sets", texts.mapInArrow(full, "id long, set array<long>").dropDuplicates(["id"]))
-    both = pairs.join(whole.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-    both = both.join(whole.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
+    both = join_spread(pairs, whole.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+    both = join_spread(both, whole.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b", counted=pairs)
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = both.where(common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
     links = scratch.save(f"{name}-links", links)
-    scratch.drop(f"{name}-pairs", f"{name}-ids", f"{name}-sets")
+    scratch.drop(f"{name}-met", f"{name}-pairs", f"{name}-ids", f"{name}-sets")
     return links
 
 
@@ -227,19 +261,18 @@ def ngram_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     levels = shingle_levels(docs)
     sets = scratch.save("sets", describe_sets(docs, levels, percent))
     lists = scratch.save("lists", shared_prefix_lists(sets))
-    links, parts = None, None
+    members = scratch.save("members", group_members(sets, scratch))
+    now, links = members.withColumn("part", F.col("id")), None
     for turn in range(PIVOT_ROUNDS + 1):
-        now = lists.withColumn("part", F.col("id"))
-        if parts is not None:
-            now = lists.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
-        pairs = pivot_pairs(now, turn, percent) if turn < PIVOT_ROUNDS else remaining_pairs(now, percent)
+        last = turn == PIVOT_ROUNDS
+        pairs = remaining_pairs(lists, now, scratch, percent) if last else pivot_pairs(lists, now, turn, percent)
         found = similar_pairs(pairs, sets, docs, levels, scratch, f"turn-{turn}", percent)
         links = found if links is None else links.unionByName(found)
         parts = connected_components(links, scratch, f"parts-{turn}")
+        now = scratch.save(f"members-{turn}", members.join(parts, "id", "left").withColumn(
+            "part", F.coalesce("component", "id")).drop("component"))
     keys = ["n", "key_a", "key_b"]
-    classes = sets.where("n > 0").groupBy(*keys).agg(F.min("doc_id").alias("id"))
-    classes = classes.join(parts, "id", "left").select(*keys, F.coalesce("component", "id").alias("part"))
-    result = sets.select("doc_id", *keys).join(classes, keys, "left")
+    result = join_spread(sets.select("doc_id", *keys), now.select(*keys, "part"), *keys, how="left")
     return result.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("part", "doc_id").alias("component_id"))
 
 

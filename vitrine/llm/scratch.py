@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.session import work_dir
 
 MAX_BROADCAST_IDS = 1_000_000
+SHARES = 1000
 
 
 class Scratch:
@@ -46,3 +47,22 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, max_broadcast: int = MAX
     shuffled join.
     """
     return rows.join(F.broadcast(few) if few.count() <= max_broadcast else few, key, how)
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner",
+                counted: DataFrame | None = None) -> DataFrame:
+    """Join of ``rows`` with ``lookup`` on ``keys``, where single keys may hold a large part of ``rows``.
+
+    A key with over a thousandth of the rows is dealt over several tasks, by a hash of the row, and its
+    ``lookup`` rows are repeated in each. There are fewer than a thousand such keys, so their list is
+    broadcast. ``counted`` are the same rows in a form that is cheaper to read, for counting only.
+    """
+    counted = rows if counted is None else counted
+    share = max(counted.count() // SHARES, 1)
+    busy = F.broadcast(counted.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_tasks")).where("_tasks > 1"))
+    tasks = F.coalesce("_tasks", F.lit(1).cast("long"))
+    plain = [name for name, kind in rows.dtypes if not kind.startswith("array")]
+    dealt = rows.join(busy, [*keys], "left").withColumn("_task", F.pmod(F.xxhash64(*plain), tasks)).drop("_tasks")
+    repeated = lookup.join(busy, [*keys], "left").withColumn(
+        "_task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("_tasks")
+    return dealt.join(repeated, [*keys, "_task"], how).drop("_task")
