@@ -1,7 +1,8 @@
 """Connected components of a link table, by alternating large-star and small-star steps.
 
 Both steps reduce neighbours to a minimum with map-side combining and join it
-back. The links of a node with very many of them are dealt over several tasks.
+back. The links of one node meet in one join key; Spark's adaptive execution
+splits such a key once its partition is large.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.scratch import Scratch, join_spread
+from vitrine.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
@@ -22,14 +23,14 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str = "compon
     for step in range(1, 200):
         ends = stars.unionByName(stars.select(F.col("low").alias("id"), F.col("id").alias("low")))
         least = ends.groupBy("id").agg(F.least("id", F.min("low")).alias("least"))
-        large = join_spread(ends, least, "id").where("low > id").select(F.col("low").alias("id"), F.col("least").alias("low"))
-        large = scratch.save(f"{name}-large-{step}", large.distinct())
+        large = ends.join(least, "id").where("low > id").select(F.col("low").alias("id"), F.col("least").alias("low"))
+        large = large.distinct()
         least = large.groupBy("id").agg(F.min("low").alias("least"))
-        small = join_spread(large, least, "id").select(F.explode(F.array(
+        small = large.join(least, "id").select(F.explode(F.array(
             F.struct("id", F.col("least").alias("low")), F.struct(F.col("low").alias("id"), F.col("least").alias("low"))
         )).alias("s")).select("s.*").where("id <> low").distinct()
         stars = scratch.save(f"{name}-{step}", small)
-        scratch.drop(f"{name}-{step - 1}", f"{name}-large-{step}")
+        scratch.drop(f"{name}-{step - 1}")
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("id", "low").cast("decimal(38,0)"))).first()
         if now == mark:
             break

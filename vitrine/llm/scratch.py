@@ -13,6 +13,7 @@ from vitrine.session import work_dir
 
 MAX_BROADCAST_IDS = 1_000_000
 SHARES = 1000
+LEAST_BUSY = 500
 
 
 class Scratch:
@@ -50,15 +51,19 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, max_broadcast: int = MAX
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner",
-                counted: DataFrame | None = None) -> DataFrame:
+                counted: DataFrame | None = None, total: int | None = None) -> DataFrame:
     """Join of ``rows`` with ``lookup`` on ``keys``, where single keys may hold a large part of ``rows``.
 
-    A key with over a thousandth of the rows is dealt over several tasks, by a hash of the row, and its
-    ``lookup`` rows are repeated in each. There are fewer than a thousand such keys, so their list is
-    broadcast. ``counted`` are the same rows in a form that is cheaper to read, for counting only.
+    A key with over a thousandth of the rows, and over 500, is dealt over several tasks by a hash of the
+    row, and its ``lookup`` rows are repeated in each. There are fewer than a thousand such keys, so their
+    list is broadcast. ``counted`` are the same rows in a form that is cheaper to read, for counting only;
+    ``total`` is their number, or more, where it is known.
     """
     counted = rows if counted is None else counted
-    share = max(counted.count() // SHARES, 1)
+    total = counted.count() if total is None else total
+    if total <= LEAST_BUSY:
+        return rows.join(lookup, [*keys], how)
+    share = max(total // SHARES, LEAST_BUSY)
     busy = F.broadcast(counted.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_tasks")).where("_tasks > 1"))
     tasks = F.coalesce("_tasks", F.lit(1).cast("long"))
     plain = [name for name, kind in rows.dtypes if not kind.startswith("array")]
