@@ -68,3 +68,27 @@ def test_training_learns_planted_signal(spark, scratch):
     scored = res.model.score(df)
     rmse = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
     assert rmse < 0.6 * float(np.std(y))
+
+
+def test_many_blocks_score_alike_and_no_vector_table_is_broadcast(spark, monkeypatch):
+    w = MLPWeights.init(4, 5)
+    vectors = [normal_vectors(spark.range(n).withColumnRenamed("id", "idx"), 4, 1, "v") for n in (40, 9)]
+    pairs = spark.range(600).selectExpr("if(id % 3 = 0, 7, if(id % 50 = 1, null, id % 41)) AS user_id", "id % 10 AS item_id", "id", "string(id) AS note")
+    whole = {r["id"]: r for r in score_pairs(pairs, *vectors, w).collect()}
+    monkeypatch.setattr("vitrine.operators.models.PAIRS_PER_BLOCK", 50)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = score_pairs(pairs, *vectors, w)
+        parts = {r["id"]: r for r in scored.collect()}
+        # The only broadcast is the short list of busy users.
+        broadcasts = scored._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(whole) == len(parts) == 600 and broadcasts <= 3
+    for i, r in whole.items():
+        assert (r["prediction"] is None) == (r["user_id"] in (None, 40) or r["item_id"] == 9)
+        assert parts[i][:4] == r[:4] and parts[i]["note"] == str(i)
+        assert r["prediction"] == parts[i]["prediction"] or abs(r["prediction"] - parts[i]["prediction"]) < 1e-12
+    monkeypatch.setattr("vitrine.operators.models.PAIRS_PER_BLOCK", 10_000)
+    assert "strategy=broadcast" not in score_pairs(pairs, *vectors, w)._jdf.queryExecution().optimizedPlan().toString()

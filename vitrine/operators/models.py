@@ -7,10 +7,9 @@ one-row metadata table. Scores are
 
     score(u, i) = b2 + sum_h w2[h] * relu(b1[h] + W1u[h] . u + W1i[h] . i)
 
-with ``W1 = [W1u | W1i]``. Since ``W1 [u; i] = W1u u + W1i i``, each vector
-table is projected once (a batched matrix product per Arrow batch in
-``mapInPandas``), and a pair then costs about 3 x 64 operations in a
-JVM-side ``zip_with`` / ``aggregate`` expression instead of ``128 d``.
+with ``W1 = [W1u | W1i]``. Since ``W1 [u; i] = W1u u + W1i i``, each vector is
+projected once per block of pairs (a batched matrix product), and a pair then
+costs about 3 x 64 operations in NumPy instead of ``128 d``.
 """
 
 from __future__ import annotations
@@ -20,15 +19,20 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.columns import seeded_uniform
 from vitrine.functions.frames import small_frame
-from vitrine.functions.joins import lookup_join
+from vitrine.session import work_dir
+from vitrine.sources.stage import write_stage
 
 HIDDEN = 64
+PAIRS_PER_BLOCK = 500_000
+PAIRS_AT_ONCE = 8192
 VEC_SCHEMA = "idx long, vec array<double>"
 
 
@@ -141,38 +145,65 @@ class NeuralModel:
     def score(self, pairs: DataFrame, user_col: str = "user_id", item_col: str = "item_id",
               out_col: str = "prediction") -> DataFrame:
         """Add ``out_col`` to ``pairs``; NULL where either id has no vector."""
-        return score_pairs(pairs, self.users, self.items, self.mlp, user_col, item_col, out_col,
-                           n_users=self.n_users, n_items=self.n_items)
+        return score_pairs(pairs, self.users, self.items, self.mlp, user_col, item_col, out_col)
+
+
+def _in_blocks(pairs: DataFrame, user_col: str) -> DataFrame:
+    """Add ``_block``, a part of about ``PAIRS_PER_BLOCK`` rows. A user's rows share one, unless they are too many."""
+    n_rows = pairs.count()
+    blocks = max(1, math.ceil(n_rows / PAIRS_PER_BLOCK))
+    if blocks == 1:
+        return pairs.withColumn("_block", F.lit(0).cast("long"))
+    # At most ``4 * blocks`` users have so many rows, so their list is broadcast.
+    busy = pairs.groupBy(user_col).agg(F.ceil(4 * F.count(F.lit(1)) / PAIRS_PER_BLOCK).alias("_parts")).where("_parts > 1")
+    part = F.pmod(F.xxhash64(*pairs.columns), F.coalesce("_parts", F.lit(1)))
+    block = F.pmod(F.pmod(F.xxhash64(user_col), F.lit(blocks)) + part, F.lit(blocks))
+    return pairs.join(F.broadcast(busy), user_col, "left").select(*pairs.columns, block.alias("_block"))
+
+
+def _project(vectors: pa.Table, kind: int, weights: np.ndarray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The ids of the vectors of one ``kind``, and each vector times ``weights``."""
+    some = vectors.filter(pc.equal(vectors["kind"], kind)) if vectors.num_rows else vectors
+    if not some.num_rows:
+        return pa.chunked_array([pa.array([], pa.int64())]), np.zeros((1, len(weights)))
+    entries = np.concatenate([chunk.flatten().to_numpy() for chunk in some["vec"].chunks])
+    return some["idx"], entries.reshape(some.num_rows, -1) @ weights.T
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWeights,
-                user_col: str = "user_id", item_col: str = "item_id", out_col: str = "prediction",
-                n_users: int | None = None, n_items: int | None = None) -> DataFrame:
+                user_col: str = "user_id", item_col: str = "item_id", out_col: str = "prediction") -> DataFrame:
     """Score user-item pairs with the embedding + MLP model (no clipping of the output).
 
-    Hidden unit ``h`` contributes ``w2[h] * relu(x_h)``, which equals
-    ``sign(w2[h]) * relu(|w2[h]| x_h)``; the magnitudes are folded into both
-    projections so the pair expression only needs the 64 signs.
+    ``users`` and ``items`` have one vector per ``idx``. The pairs are written once and dealt into blocks of
+    users. A block gets each vector that its pairs need once, however many pairs share it, so neither vector
+    table has to fit in one place.
     """
-    d = mlp.dim
-    # Sizes of the vector tables decide the join strategy; counting them avoids
-    # running the projection once more just to count its output.
-    n_users = users.count() if n_users is None else n_users
-    n_items = items.count() if n_items is None else n_items
-    mag = np.abs(mlp.w2)
-    sign = np.sign(mlp.w2)
-    pu = project_vectors(users, mlp.w1[:, :d], mlp.b1, mag).select(
-        F.col("idx").alias(user_col), F.col("proj").alias("_pu"))
-    pi = project_vectors(items, mlp.w1[:, d:], None, mag).select(
-        F.col("idx").alias(item_col), F.col("proj").alias("_pi"))
-    out = lookup_join(pairs, pu, user_col, "left", lookup_rows=n_users)
-    out = lookup_join(out, pi, item_col, "left", lookup_rows=n_items)
-    signs = F.array(*[F.lit(float(s)) for s in sign])
-    hidden = F.zip_with(F.zip_with(F.col("_pu"), F.col("_pi"), lambda a, b: a + b), signs,
-                        lambda x, s: s * F.greatest(x, F.lit(0.0)))
-    total = F.aggregate(hidden, F.lit(0.0), lambda acc, y: acc + y)
-    score = F.when(F.col("_pu").isNotNull() & F.col("_pi").isNotNull(), total + F.lit(mlp.b2))
-    return out.withColumn(out_col, score).select(*pairs.columns, out_col)
+    spark, d = pairs.sparkSession, mlp.dim
+    path = work_dir(spark, "pairs")
+    write_stage(pairs, path)
+    dealt = _in_blocks(spark.read.schema(pairs.schema).parquet(path), user_col)
+
+    def needed(vectors: DataFrame, column: str, kind: int) -> DataFrame:
+        places = dealt.select("_block", F.col(column).alias("idx")).distinct()
+        return vectors.select("idx", "vec").join(places, "idx").select(F.col("_block").alias("_block"), F.lit(kind).alias("kind"), "idx", "vec")
+
+    def run(rows: pa.Table, vectors: pa.Table) -> pa.Table:
+        rows = rows.drop_columns("_block")
+        (user_ids, of_user), (item_ids, of_item) = _project(vectors, 0, mlp.w1[:, :d]), _project(vectors, 1, mlp.w1[:, d:])
+        places = [pc.index_in(rows[c].cast(pa.int64()), value_set=ids.combine_chunks())
+                  for c, ids in ((user_col, user_ids), (item_col, item_ids))]
+        known = pc.and_(pc.is_valid(places[0]), pc.is_valid(places[1])).to_numpy()
+        user, item = (pc.fill_null(p, 0).to_numpy() for p in places)
+        scores = np.empty(rows.num_rows)
+        for start in range(0, rows.num_rows, PAIRS_AT_ONCE):
+            some = slice(start, start + PAIRS_AT_ONCE)
+            hidden = np.maximum(of_user[user[some]] + of_item[item[some]] + mlp.b1, 0)
+            scores[some] = np.einsum("ij,j->i", hidden, mlp.w2) + mlp.b2
+        return rows.append_column(out_col, pa.array(scores, mask=~known))
+
+    vectors = needed(users, user_col, 0).unionByName(needed(items, item_col, 1))
+    schema = T.StructType([*pairs.schema.fields, T.StructField(out_col, T.DoubleType())])
+    return dealt.groupBy("_block").cogroup(vectors.groupBy("_block")).applyInArrow(run, schema)
 
 
 def save_model(model: NeuralModel, path: str, user_map: DataFrame | None = None,
