@@ -1,10 +1,12 @@
 """Core numbers against the k-core itself, erased visitors, and visitors by period."""
 
+import os
+
 import pytest
 from conftest import interactions
 from pyspark.sql import functions as F
 
-from vitrine.operators.core_numbers import core_numbers
+from vitrine.operators.core_numbers import core_numbers, core_sizes
 from vitrine.operators.kcore import RoundStore, kcore_filter
 from vitrine.plans.common import weighted_events
 from vitrine.plans.erasure import ERASED_TABLES, erase_visitors
@@ -61,3 +63,16 @@ def test_visitors_of_periods_come_from_daily_sketches(spark, small_dir, scratch)
     assert {tuple(r) for r in visitors_of_periods(daily.union(daily)).collect()} == {(*k, n) for k, n in got.items()}
     save_daily_visitors(events.limit(0), f"{scratch}/none")
     assert visitors_of_periods(spark.read.parquet(f"{scratch}/none")).isEmpty()
+
+
+def test_core_sizes_equal_each_core_and_write_the_log_once(spark, small_dir, scratch):
+    events = weighted_events(spark, small_dir).union(spark.createDataFrame(
+        [(-1, 7, None, 1.0), (-2, None, 7, 1.0), (-3, None, None, 1.0)], weighted_events(spark, small_dir).schema))
+    found = core_sizes(events, [2, 5], f"{scratch}/sizes")
+    for k, *sizes, rounds in found:
+        core = kcore_filter(events, k, RoundStore(spark, f"{scratch}/k{k}"))
+        ids = core.rows.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
+        assert sizes == [core.count, *ids] and rounds == core.rounds
+    written = {name.split("-")[0] for name in os.listdir(f"{scratch}/sizes")}
+    assert written == {"pairs", "user_id", "item_id"}
+    assert [r[1:4] for r in core_sizes(events.limit(0), [1, 2], f"{scratch}/none")] == [(0, 0, 0)] * 2

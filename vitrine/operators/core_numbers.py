@@ -51,3 +51,35 @@ def core_numbers(interactions: DataFrame, folder: str) -> DataFrame:
         items, item_sum = saved(_step(pairs, "item_id", "user_id", users), f"items-{step}")
     kind = lambda numbers, name: numbers.select(F.lit(name).alias("kind"), "id", "core_number")
     return kind(users, "user").unionByName(kind(items, "item"))
+
+
+def core_sizes(interactions: DataFrame, ks: list[int], folder: str) -> list[tuple[int, int, int, int, int]]:
+    """``k, interactions, users, items, rounds`` of the k-core of ``interactions`` for each k, all found in one run.
+
+    A round drops users with too few rows, then items, and a core is done after a round that drops nothing. What one k
+    keeps, every smaller one keeps too, so a single number per user and item, the largest k that still holds it, tells
+    where all the cores are. Only these numbers are written per round, below ``folder``, and the log once.
+    """
+    spark, ks = interactions.sparkSession, sorted(ks)
+    count = lambda k: F.sum(F.when(F.col("level") >= k, F.col("n")).otherwise(0)).alias(f"n{k}")
+    write_stage(interactions.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")).repartition("user_id"), f"{folder}/pairs")
+    rows = read_stage(spark, f"{folder}/pairs").withColumn("level", F.lit(ks[-1]))
+    n_rows = rows.agg(F.sum("n")).first()[0] or 0
+    sizes, done, number = {k: n_rows for k in ks}, {}, 0
+    while len(done) < len(ks):
+        number += 1
+        for side, other in (("user_id", "item_id"), ("item_id", "user_id")):
+            counts = rows.where(F.col(side).isNotNull()).groupBy(side).agg(*map(count, ks))
+            kept = F.greatest(F.lit(0), *[F.when(F.col(f"n{k}") >= k, k) for k in ks]).alias("level")
+            write_stage(counts.select(side, kept, *[f"n{k}" for k in ks]).where("level > 0"), f"{folder}/{side}-{number}")
+            levels = read_stage(spark, f"{folder}/{side}-{number}")
+            rows = lookup_join(read_stage(spark, f"{folder}/pairs"), levels.select(side, "level"), side)
+        inside = levels.agg(*[F.sum(F.when(F.col("level") >= k, F.col(f"n{k}"))).alias(f"n{k}") for k in ks],
+                            *[F.count_if(F.col("level") >= k).alias(f"i{k}") for k in ks]).first()
+        users = read_stage(spark, f"{folder}/user_id-{number}").agg(*[F.count_if(F.col("level") >= k).alias(f"u{k}") for k in ks]).first()
+        for k in ks:
+            left = inside[f"n{k}"] or 0
+            if k not in done and left == sizes[k]:
+                done[k] = (k, left, users[f"u{k}"], inside[f"i{k}"], number)
+            sizes[k] = left
+    return [done[k] for k in ks]

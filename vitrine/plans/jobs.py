@@ -9,15 +9,13 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import EVENT_WEIGHTS, epoch_ms_to_date, epoch_ms_to_timestamp, known_event
 from vitrine.operators import profiling as prof
 from vitrine.operators import tracking as trk
-from vitrine.operators.core_numbers import core_numbers
+from vitrine.operators.core_numbers import core_numbers, core_sizes
 from vitrine.operators.encoding import build_id_maps, decode_ids, reindex_ids
 from vitrine.operators.kcore import RoundStore, kcore_filter, min_degree_filter
 from vitrine.operators.models import MeanBaseline, normal_vectors
@@ -198,22 +196,9 @@ def core_numbers_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return core_numbers(weighted_events(spark, tables_dir), _out(spark, out_dir, "core_numbers"))
 
 
-def kcore_size_by_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = tuple(range(1, 11)),
-                    parallelism: int = 4) -> DataFrame:
-    """Size and round count of the k-core for each k, the cores computed concurrently."""
-    base = weighted_events(spark, tables_dir).select(*INTERACTION)
-    store_root = work_dir(spark, "kcore-by-k")
-    base_store = RoundStore(spark, f"{store_root}/input")
-    base_rows, _ = base_store.save(base, 0)
-
-    def one(k: int):
-        res = kcore_filter(base_rows, k, RoundStore(spark, f"{store_root}/k={k}", shared=False))
-        s = res.rows.agg(F.count_distinct("user_id").alias("u"),
-                         F.count_distinct("item_id").alias("i")).first()
-        return (int(k), int(res.count), int(s["u"]), int(s["i"]), int(res.rounds))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(one, ks))
+def kcore_size_by_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
+    """Size and round count of the k-core for each k."""
+    rows = core_sizes(weighted_events(spark, tables_dir), list(ks), work_dir(spark, "kcore-by-k"))
     return small_frame(spark, rows, "k int, interactions bigint, users bigint, items bigint, rounds int")
 
 
