@@ -28,11 +28,15 @@ def best_of(ids: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
 
 def best_items(queries: DataFrame, items: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], n: int,
                n_queries: int, n_items: int, left_out: DataFrame | None = None,
-               items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+               items_per_block: int = ITEMS_PER_BLOCK,
+               rough: Callable[[np.ndarray], Callable[[np.ndarray], tuple[np.ndarray, float]]] | None = None) -> DataFrame:
     """``query_id, rank, item_id, score``: the ``n`` best items of every query, without those ``left_out``.
 
     ``queries`` and ``items`` have unique ``idx`` and ``vec``. ``score`` gives the scores of a matrix of items for
     one query vector. ``left_out`` has distinct pairs ``query_id, item_id``. A query with fewer items left gets fewer rows.
+
+    ``rough`` takes a block's matrix of items and returns a quick function from a query vector to the scores of all
+    of them and the most that one may be off. Only items that can be among the best then get their exact ``score``.
     """
     blocks, groups = max(1, -(-n_items // items_per_block)), max(1, -(-n_queries // QUERIES_PER_GROUP))
     deal = lambda column, parts: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
@@ -52,12 +56,19 @@ def best_items(queries: DataFrame, items: DataFrame, score: Callable[[np.ndarray
         if len(some) and len(block):
             block = block.sort_values("idx")
             ids, table = block["idx"].to_numpy(), np.stack(block["vec"].to_numpy())
+            quick = (lambda vector: (score(vector, table), 0.0)) if rough is None else rough(table)
             for query, vector, without in zip(some["idx"], some["vec"], some["without"]):
-                scores = score(vector, table)
+                scores, off = quick(vector)
                 if without is not None:
                     scores[np.isin(ids, without)] = -np.inf
-                top = best_of(ids, scores, n)
-                found.append((np.full(len(top), query), ids[top], scores[top]))
+                if rough is None:
+                    places = slice(None)
+                else:
+                    least = np.partition(scores, len(scores) - n)[len(scores) - n] if len(scores) > n else -np.inf
+                    places = np.flatnonzero((scores >= least - 2 * off) & (scores > -np.inf))
+                    scores = score(vector, table[places])
+                top = best_of(ids[places], scores, n)
+                found.append((np.full(len(top), query), ids[places][top], scores[top]))
         columns = map(np.concatenate, zip(*found)) if found else [[]] * 3
         return pd.DataFrame(dict(zip(["query_id", "item_id", "score"], columns)))
 
