@@ -3,7 +3,7 @@
 import pytest
 
 from vitrine.operators.tracking import early_stopping
-from vitrine.sources.raw_log import read_event_csv
+from vitrine.sources.raw_log import dedupe_events, read_event_csv
 
 
 def test_csv_columns_quotes_and_missing_files(spark, scratch):
@@ -28,3 +28,11 @@ def test_infinite_losses_never_improve(spark):
     params = spark.createDataFrame([], "run_id string, key string, value string")
     got = {r[0]: tuple(r)[1:] for r in early_stopping(metrics, params).collect()}
     assert got == {"a": (2, 0, None, True), "b": (3, 2, 0.4, False), "c": (4, 4, 0.1, False)}
+
+
+def test_a_large_log_loses_its_copies_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr("vitrine.sources.raw_log.EVENTS_PER_TASK", 20)
+    log = spark.range(200).selectExpr("id % 150 AS log_offset", "id % 150 % 7 AS visitorid")
+    once = dedupe_events(log, n_rows=200)
+    assert once.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, once.collect())) == [(i, i % 7) for i in range(150)]

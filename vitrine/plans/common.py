@@ -26,8 +26,9 @@ def weighted_events(spark: SparkSession, tables_dir: str, extra: list[str] | Non
     the shuffle carries only fixed-width columns and runs as a hash
     aggregation rather than a sort aggregation over strings.
     """
-    raw = read_table(spark, tables_dir, "raw_events").where(known_event("event", EVENT_WEIGHTS))
-    return dedupe_events(weight_events(raw, extra=extra))
+    raw = read_table(spark, tables_dir, "raw_events")
+    known = raw.where(known_event("event", EVENT_WEIGHTS))
+    return dedupe_events(weight_events(known, extra=extra), n_rows=raw.count())
 
 
 def weighted_kcore(spark: SparkSession, tables_dir: str, k: int = 5,

@@ -10,11 +10,13 @@ and Catalyst pushes both into the Parquet scan.
 from __future__ import annotations
 
 import csv
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+EVENTS_PER_TASK = 1_000_000
 RAW_COLUMNS = ["log_offset", "timestamp", "visitorid", "event", "itemid", "transactionid"]
 
 RAW_SCHEMA = T.StructType([
@@ -44,13 +46,16 @@ def read_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_events")
 
 
-def dedupe_events(raw: DataFrame, key: str = "log_offset") -> DataFrame:
+def dedupe_events(raw: DataFrame, key: str = "log_offset", n_rows: int | None = None) -> DataFrame:
     """One row per log offset.
 
-    Copies of an offset are equal rows, so any survivor is right. The
-    aggregation is partial on the map side; offsets are unique apart from
-    the copies, so no key is hot.
+    Copies of an offset are equal rows, so any survivor is right. Offsets are
+    unique apart from the copies, so no key is hot. A task holds all offsets of
+    its part in memory; with ``n_rows``, the most rows that ``raw`` may have, a
+    large log is cut into parts of about ``EVENTS_PER_TASK``.
     """
+    if n_rows is not None and n_rows > 4 * EVENTS_PER_TASK:
+        raw = raw.repartition(math.ceil(n_rows / EVENTS_PER_TASK), key)
     return raw.dropDuplicates([key])
 
 
@@ -62,12 +67,13 @@ def read_events(spark: SparkSession, tables_dir: str, columns: list[str] | None
     copies are equal, and it lets the scan skip rows early.
     """
     df = read_raw_log(spark, tables_dir)
+    n_rows = df.count()  # served from Parquet footers
     if where is not None:
         df = df.where(where)
     cols = columns or RAW_COLUMNS
     if "log_offset" not in cols:
         cols = ["log_offset", *cols]
-    return dedupe_events(df.select(*cols))
+    return dedupe_events(df.select(*cols), n_rows=n_rows)
 
 
 def read_event_csv(spark: SparkSession, path: str,
