@@ -12,6 +12,7 @@ from vitrine.operators.models import load_model
 
 CONFIG = TrainConfig(embedding_dim=8, learning_rate=0.02, epochs=6, batch_size=32, patience=6)
 VISITORS, ITEMS = 40, 24
+from vitrine.plans.workflows import eda_profile
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,8 @@ def test_retraining_promotes_the_version_with_the_least_error(spark, small_dir,
     assert any(v["version"] == row["version"] and v["value"] == row["neural_rmse"] for v in versions)
     assert row["production_version"] in {v["version"] for v in versions if v["value"] == best}
     assert row["promoted"] == (row["production_version"] == row["version"])
+
+
+def test_profile_removes_copies_once_for_all_sections(spark, small_dir):
+    files = eda_profile(spark, small_dir).inputFiles()
+    assert any("eda-events" in f for f in files)

@@ -20,6 +20,7 @@ from vitrine.plans.stages import (STAGE_CONFIG, Tracker, clean_stage, evaluate_s
                                   promote_stage, train_stage)
 from vitrine.session import work_dir
 from vitrine.sources.raw_log import read_raw_log
+from vitrine.sources.stage import read_stage, write_stage
 
 # Configurations compared by default: d = 32 and d = 64 for 5 epochs, d = 32 for 10 epochs.
 SWEEP_GRID = [
@@ -172,7 +173,9 @@ def report_tables(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 def eda_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exploratory profile of the raw log as one long table ``section, label, metric, value``."""
     raw = read_raw_log(spark, tables_dir)
-    ev = distinct_events(spark, tables_dir)
+    path = work_dir(spark, "eda-events")
+    write_stage(distinct_events(spark, tables_dir), path)  # read by every section
+    ev = read_stage(spark, path)
     parts = []
     tp = prof.table_profile(raw)
     for m in ("rows", "non_null", "nulls"):
