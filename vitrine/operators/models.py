@@ -161,13 +161,14 @@ def _in_blocks(pairs: DataFrame, user_col: str) -> DataFrame:
     return pairs.join(F.broadcast(busy), user_col, "left").select(*pairs.columns, block.alias("_block"))
 
 
-def _project(vectors: pa.Table, kind: int, weights: np.ndarray) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The ids of the vectors of one ``kind``, and each vector times ``weights``."""
+def _project(vectors: pa.Table, kind: int, weights: np.ndarray, bias: np.ndarray | float,
+             scale: np.ndarray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The ids of the vectors of one ``kind``, and ``scale * (weights @ vec + bias)`` of each."""
     some = vectors.filter(pc.equal(vectors["kind"], kind)) if vectors.num_rows else vectors
     if not some.num_rows:
         return pa.chunked_array([pa.array([], pa.int64())]), np.zeros((1, len(weights)))
     entries = np.concatenate([chunk.flatten().to_numpy() for chunk in some["vec"].chunks])
-    return some["idx"], entries.reshape(some.num_rows, -1) @ weights.T
+    return some["idx"], (entries.reshape(some.num_rows, -1) @ weights.T + bias) * scale
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWeights,
@@ -177,8 +178,12 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWe
     ``users`` and ``items`` have one vector per ``idx``. The pairs are written once and dealt into blocks of
     users. A block gets each vector that its pairs need once, however many pairs share it, so neither vector
     table has to fit in one place.
+
+    Hidden unit ``h`` contributes ``w2[h] * relu(x_h)``, which equals ``sign(w2[h]) * relu(|w2[h]| x_h)``; the
+    magnitudes are folded into both projections.
     """
     spark, d = pairs.sparkSession, mlp.dim
+    size, sign = np.abs(mlp.w2), np.sign(mlp.w2)
     path = work_dir(spark, "pairs")
     write_stage(pairs, path)
     dealt = _in_blocks(spark.read.schema(pairs.schema).parquet(path), user_col)
@@ -189,7 +194,8 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWe
 
     def run(rows: pa.Table, vectors: pa.Table) -> pa.Table:
         rows = rows.drop_columns("_block")
-        (user_ids, of_user), (item_ids, of_item) = _project(vectors, 0, mlp.w1[:, :d]), _project(vectors, 1, mlp.w1[:, d:])
+        user_ids, of_user = _project(vectors, 0, mlp.w1[:, :d], mlp.b1, size)
+        item_ids, of_item = _project(vectors, 1, mlp.w1[:, d:], 0.0, size)
         places = [pc.index_in(rows[c].cast(pa.int64()), value_set=ids.combine_chunks())
                   for c, ids in ((user_col, user_ids), (item_col, item_ids))]
         known = pc.and_(pc.is_valid(places[0]), pc.is_valid(places[1])).to_numpy()
@@ -197,8 +203,9 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, mlp: MLPWe
         scores = np.empty(rows.num_rows)
         for start in range(0, rows.num_rows, PAIRS_AT_ONCE):
             some = slice(start, start + PAIRS_AT_ONCE)
-            hidden = np.maximum(of_user[user[some]] + of_item[item[some]] + mlp.b1, 0)
-            scores[some] = np.einsum("ij,j->i", hidden, mlp.w2) + mlp.b2
+            hidden = np.maximum(of_user[user[some]] + of_item[item[some]], 0) * sign
+            # Units are added one after the other, so that a score does not depend on its place.
+            scores[some] = np.ascontiguousarray(hidden.T).sum(axis=0) + mlp.b2
         return rows.append_column(out_col, pa.array(scores, mask=~known))
 
     vectors = needed(users, user_col, 0).unionByName(needed(items, item_col, 1))
