@@ -27,6 +27,16 @@ def test_scores_match_numpy_forward(spark, scratch):
     assert {(r["user_id"], r["item_id"]): r["prediction"] for r in again} == got
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_are_not_broadcast_for_scoring(spark):
+    users, items = (normal_vectors(spark.range(n).withColumnRenamed("id", "idx"), 32, 1, "v") for n in (5000, 300))
+    pairs = spark.range(5000).selectExpr("id AS user_id", "id % 300 AS item_id")
+    assert "BroadcastExchange" not in _plan(score_pairs(pairs, users, items, MLPWeights.init(32, 5)))
+
+
 def test_vectors_are_standard_normal_and_stable(spark):
     ids = spark.range(400).withColumnRenamed("id", "idx")
     a = np.array([r["vec"] for r in normal_vectors(ids, 16, 42, "user").orderBy("idx").collect()])
