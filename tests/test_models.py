@@ -2,8 +2,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from vitrine.functions.frames import small_frame
 from vitrine.operators.models import MLPWeights, NeuralModel, load_model, normal_vectors, save_model, score_pairs
-from vitrine.operators.training import TrainConfig, Trainer, train_block
+from vitrine.operators.training import TrainConfig, Trainer, _with_averages, train_block
 
 
 def test_scores_match_numpy_forward(spark, scratch):
@@ -37,6 +38,16 @@ def test_vectors_are_not_broadcast_for_scoring(spark):
     assert "BroadcastExchange" not in _plan(score_pairs(pairs, users, items, MLPWeights.init(32, 5)))
 
 
+def test_trained_vectors_are_averaged_without_broadcasts(spark):
+    columns = "idx long, vec array<double>, m array<double>, v array<double>"
+    old = small_frame(spark, [(i, [float(i)], [0.0], [0.0]) for i in range(3)], columns)
+    out = small_frame(spark, [(0, [2.0], [1.0], [4.0], 1), (0, [6.0], [5.0], [8.0], 3), (1, [9.0], [9.0], [9.0], 0)],
+                      f"{columns}, n long")
+    new = _with_averages(old, out)
+    assert "BroadcastExchange" not in _plan(new)
+    assert sorted(map(tuple, new.collect())) == [(0, [5.0], [4.0], [7.0]), (1, [1.0], [0.0], [0.0]), (2, [2.0], [0.0], [0.0])]
+
+
 def test_vectors_are_standard_normal_and_stable(spark):
     ids = spark.range(400).withColumnRenamed("id", "idx")
     a = np.array([r["vec"] for r in normal_vectors(ids, 16, 42, "user").orderBy("idx").collect()])
