@@ -6,7 +6,7 @@ import pytest
 from conftest import interactions
 from pyspark.sql import functions as F
 
-from vitrine.operators.core_numbers import core_numbers, core_sizes
+from vitrine.operators.core_numbers import core_numbers, core_sizes, save_pairs, with_user_numbers
 from vitrine.operators.kcore import RoundStore, kcore_filter
 from vitrine.plans.common import weighted_events
 from vitrine.plans.erasure import ERASED_TABLES, erase_visitors
@@ -30,6 +30,15 @@ def test_core_numbers_count_repeats_and_skip_nulls(spark, scratch):
     assert core_numbers(rows.limit(0), f"{scratch}/b").count() == 0
 
 
+def test_steps_of_core_numbers_do_not_move_the_pairs(spark, scratch):
+    table = save_pairs(spark.range(500).selectExpr("id % 50 AS user_id", "id % 7 AS item_id", "1L AS n").distinct(), f"{scratch}/pairs")
+    items = spark.range(7).selectExpr("id", "10L AS core_number")
+    found = with_user_numbers(spark.table(table), items)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.user_number for r in found.collect()} == {7}
+    spark.sql(f"DROP TABLE {table}")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_erased_visitors_are_gone(spark, data_root, scratch, folder):
     tables = f"{data_root}/{folder}"

@@ -7,6 +7,8 @@ of k or more, and likewise for items. Numbers start at the row counts and fall t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,41 +16,60 @@ from vitrine.functions.joins import lookup_join
 from vitrine.sources.stage import read_stage, write_stage
 
 
-def _step(pairs: DataFrame, side: str, other: str, numbers: DataFrame) -> DataFrame:
-    """New numbers of ``side`` from those of ``other``: the largest k with k or more rows to numbers of at least k."""
-    reached = lookup_join(pairs, numbers.withColumnRenamed("id", other), other)
-    by_number = reached.groupBy(side, "core_number").agg(F.sum("n").alias("n"))
-    # An id has at most one row per distinct number here, however many rows it has in the log.
-    so_far = F.sum("n").over(Window.partitionBy(side).orderBy(F.desc("core_number")))
-    return by_number.select(F.col(side).alias("id"), F.least(so_far, "core_number").alias("k")).groupBy("id").agg(
+def save_pairs(pairs: DataFrame, path: str) -> str:
+    """Write ``pairs`` in buckets by user at ``path`` and return the name of the table, which the caller drops.
+
+    What is worked out per user from this table needs no shuffle.
+    """
+    name, parts = f"pairs_{uuid.uuid4().hex}", int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs.repartition(parts, "user_id").write.bucketBy(parts, "user_id").option("path", path).saveAsTable(name)
+    return name
+
+
+def with_user_numbers(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """``pairs`` with ``user_number``: the largest k such that k or more rows of the user lead to ``items`` of at least k."""
+    reached = lookup_join(pairs, items.withColumnRenamed("id", "item_id"), "item_id")
+    so_far = F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("core_number")))
+    numbers = reached.select("user_id", "item_id", "n", F.least(so_far, "core_number").alias("k"))
+    return numbers.select("user_id", "item_id", "n", F.max("k").over(Window.partitionBy("user_id")).alias("user_number"))
+
+
+def _item_numbers(pairs: DataFrame) -> DataFrame:
+    """The same for items, from the ``user_number`` of their ``pairs``."""
+    by_number = pairs.groupBy("item_id", "user_number").agg(F.sum("n").alias("n"))
+    # An item has at most one row per distinct number here, however many rows it has in the log.
+    so_far = F.sum("n").over(Window.partitionBy("item_id").orderBy(F.desc("user_number")))
+    return by_number.select(F.col("item_id").alias("id"), F.least(so_far, "user_number").alias("k")).groupBy("id").agg(
         F.max("k").alias("core_number"))
 
 
 def core_numbers(interactions: DataFrame, folder: str) -> DataFrame:
     """``kind`` ('user' or 'item'), ``id``, ``core_number`` for every id of ``interactions`` (``user_id, item_id``).
 
-    Repeated pairs count each time; rows with a NULL id count for nothing. Every step is written below ``folder``.
+    Repeated pairs count each time; rows with a NULL id count for nothing. The pairs are dealt out by user once. A step
+    then moves only counts per item and number, and writes the items' numbers below ``folder``.
     """
     spark = interactions.sparkSession
     pairs = interactions.where("user_id IS NOT NULL AND item_id IS NOT NULL")
-    write_stage(pairs.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")), f"{folder}/pairs")
-    pairs = read_stage(spark, f"{folder}/pairs")
-
-    def saved(numbers: DataFrame, name: str) -> tuple[DataFrame, int]:
-        write_stage(numbers, f"{folder}/{name}")
-        numbers = read_stage(spark, f"{folder}/{name}")
-        return numbers, numbers.agg(F.sum("core_number")).first()[0]
-
-    rows_of = lambda side: pairs.groupBy(F.col(side).alias("id")).agg(F.sum("n").alias("core_number"))
-    items, item_sum = saved(rows_of("item_id"), "items-0")
-    step, user_sum = 0, None
-    while True:
-        before, step = user_sum, step + 1
-        users, user_sum = saved(_step(pairs, "user_id", "item_id", items), f"users-{step}")
+    table = save_pairs(pairs.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")), f"{folder}/pairs")
+    try:
+        pairs = spark.table(table)
+
+        def saved(numbers: DataFrame, name: str) -> tuple[DataFrame, int]:
+            write_stage(numbers, f"{folder}/{name}")
+            numbers = read_stage(spark, f"{folder}/{name}")
+            return numbers, numbers.agg(F.sum("core_number")).first()[0]
+
+        items, total = saved(pairs.groupBy(F.col("item_id").alias("id")).agg(F.sum("n").alias("core_number")), "items-0")
+        step, before = 0, -1
         # Numbers only fall, so an equal sum means that none has changed.
-        if user_sum == before:
-            break
-        items, item_sum = saved(_step(pairs, "item_id", "user_id", users), f"items-{step}")
+        while total != before:
+            before, step = total, step + 1
+            items, total = saved(_item_numbers(with_user_numbers(pairs, items)), f"items-{step}")
+        users = with_user_numbers(pairs, items).groupBy(F.col("user_id").alias("id")).agg(F.max("user_number").alias("core_number"))
+        users, _ = saved(users, "users")
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the files stay
     kind = lambda numbers, name: numbers.select(F.lit(name).alias("kind"), "id", "core_number")
     return kind(users, "user").unionByName(kind(items, "item"))
 
