@@ -110,6 +110,8 @@ def best_items(queries: DataFrame, items: DataFrame, score: Callable[[np.ndarray
         columns = map(np.concatenate, zip(*found)) if found else [[]] * 3
         return pd.DataFrame(dict(zip(["query_id", "item_id", "score"], columns)))
 
+    # More parts than pairs of a group and a block, so that hardly any task gets several of them.
+    left, right = (side.repartition(min(5000, 3 * groups * blocks), "group", "block") for side in (left, right))
     scored = left.groupBy("group", "block").cogroup(right.groupBy("group", "block")).applyInPandas(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
