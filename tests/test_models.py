@@ -1,8 +1,10 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.frames import small_frame
+from vitrine.operators.averaging import average_vectors
 from vitrine.operators.models import MLPWeights, NeuralModel, load_model, normal_vectors, save_model, score_pairs
 from vitrine.operators.training import TrainConfig, Trainer, _with_averages, train_block
 
@@ -113,3 +115,16 @@ def test_many_blocks_score_alike_and_no_vector_table_is_broadcast(spark, monkeyp
         assert r["prediction"] == parts[i]["prediction"] or abs(r["prediction"] - parts[i]["prediction"]) < 1e-12
     monkeypatch.setattr("vitrine.operators.models.PAIRS_PER_BLOCK", 10_000)
     assert "strategy=broadcast" not in score_pairs(pairs, *vectors, w)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_vectors_are_averaged_whole(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(i), int(n), rng.normal(size=3).tolist()) for i, n in zip(rng.integers(0, 5000, 30_000), rng.integers(0, 4, 30_000))]
+    rows = [r for r in rows if r[1]] + [(i, 0, [float(i)] * 3) for i in range(5100)]
+    found = average_vectors(spark.createDataFrame(rows, "idx long, n long, vec array<double>").coalesce(1), ["vec"])
+    assert "Generate" not in _plan(found) and _plan(found).count("Exchange") == 1
+    got = {r.idx: r.vec for r in found.collect()}
+    assert len(got) == found.count() == 5100 and got[5099] == [5099.0] * 3
+    for i in range(0, 5000, 250):
+        own = [(n, vec) for idx, n, vec in rows if idx == i and n] or [(1, [float(i)] * 3)]
+        assert got[i] == pytest.approx(np.average([vec for _, vec in own], axis=0, weights=[n for n, _ in own]))

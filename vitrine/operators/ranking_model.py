@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import seeded_hash
 from vitrine.functions.joins import lookup_join
+from vitrine.operators.averaging import average_vectors
 from vitrine.operators.models import normal_vectors
 from vitrine.operators.training import assign_blocks
 from vitrine.sources.stage import read_stage, write_stage
@@ -149,12 +150,9 @@ def train_ranking(interactions: DataFrame, users: DataFrame, items: DataFrame, f
             _block_task(config, number), STATE)
         write_stage(trained, f"{folder}/round-{number + 1}/blocks")
         trained = read_stage(spark, f"{folder}/round-{number + 1}/blocks")
-        entries = trained.select("kind", "idx", "n", F.posexplode("vec").alias("at", "x")).groupBy("kind", "idx", "at").agg(
-            (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("x"))
-        merged = entries.groupBy("kind", "idx").agg(F.array_sort(F.collect_list(F.struct("at", "x"))).alias("vec"))
-        merged = merged.select("kind", "idx", F.col("vec.x").alias("new"))
-        after = [old.join(merged.where(F.col("kind") == kind).drop("kind"), "idx", "left").select(
-            "idx", F.coalesce("new", "vec").alias("vec")) for kind, old in enumerate([before.users, before.items])]
+        after = [average_vectors(old.withColumn("n", F.lit(0).cast("long")).unionByName(
+            trained.where((F.col("kind") == kind) & (F.col("n") > 0)).select("idx", "vec", "n")), ["vec"])
+            for kind, old in enumerate([before.users, before.items])]
         RankingModel(*after).save(f"{folder}/round-{number + 1}")
     return load_ranking_model(spark, f"{folder}/round-{config.rounds if n_rows else 0}")
 
