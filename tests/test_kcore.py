@@ -59,3 +59,19 @@ def test_resume_after_stop(spark, small_dir, scratch):
     rounds_after = RoundStore(spark, scratch + "/stopped").progress()
     assert _offsets(resumed) == _offsets(full)
     assert rounds_after[:len(rounds_before)] == rounds_before
+
+
+def test_rounds_with_many_keys_are_planned_as_short_queries(spark, small_dir, scratch, monkeypatch):
+    from vitrine.plans.common import weighted_events
+    w = weighted_events(spark, small_dir).select("log_offset", "user_id", "item_id", "rating")
+    want = _offsets(kcore_filter(w, 3, RoundStore(spark, scratch + "/plain")).rows)
+    sizes, save = [], RoundStore.save
+
+    def saved(self, df, r, final=False):
+        if r:
+            sizes.append(df._jdf.queryExecution().sparkPlan().toString().count("\n"))
+        return save(self, df, r, final)
+
+    monkeypatch.setattr(RoundStore, "save", saved)
+    assert _offsets(kcore_filter(w, 3, RoundStore(spark, scratch + "/split"), max_broadcast_keys=20).rows) == want
+    assert max(sizes) < 80
