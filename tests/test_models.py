@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.frames import small_frame
+from vitrine.operators import training
 from vitrine.operators.averaging import average_vectors
 from vitrine.operators.models import MLPWeights, NeuralModel, load_model, normal_vectors, save_model, score_pairs
 from vitrine.operators.training import TrainConfig, Trainer, _with_averages, train_block
@@ -93,6 +94,25 @@ def test_training_learns_planted_signal(spark, scratch):
     assert rmse < 0.6 * float(np.std(y))
 
 
+def test_validation_rows_are_dealt_once_for_all_epochs(spark, scratch, monkeypatch):
+    monkeypatch.setattr("vitrine.operators.models.PAIRS_PER_BLOCK", 50)
+    plans, score = [], training.score_dealt
+
+    def scored(*args):
+        found = score(*args)
+        plans.append(_plan(found))
+        return found
+
+    monkeypatch.setattr(training, "score_dealt", scored)
+    rows = spark.range(2000).selectExpr("id AS log_offset", "id % 37 AS user_id", "id % 11 AS item_id", "id % 2 / 1D AS rating")
+    config = TrainConfig(embedding_dim=4, epochs=2, batch_size=64, blocks=3)
+    result = Trainer(spark, scratch, config).fit(rows, 37, 11)
+    assert len(plans) == result.epochs_run == 2
+    assert not any("Aggregate" in plan or "Broadcast" in plan for plan in plans)
+    dealt = spark.read.parquet(f"{scratch}/dealt/rows")
+    assert dealt.count() == 1800 and dealt.select("block").distinct().count() == 3
+
+
 def test_many_blocks_score_alike_and_no_vector_table_is_broadcast(spark, monkeypatch):
     w = MLPWeights.init(4, 5)
     vectors = [normal_vectors(spark.range(n).withColumnRenamed("id", "idx"), 4, 1, "v") for n in (40, 9)]
